@@ -416,3 +416,38 @@ def client_error_rates(spark: SparkSession, folder: str) -> DataFrame:
 def approx_heavy_bidders(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
     return traffic.approx_heavy_bidders(_clean(_tables(spark, folder)))
+
+
+# ------------------------------------------------------------------ replay
+
+def _replay(t: Tables, accept_first_explicit: bool = False):
+    from gavel.plans.replay import replay
+    return replay(_clean(t), t.products, t.inventory, t.customer_accounts, _rules(t),
+                  accept_first_explicit=accept_first_explicit)
+
+
+def replay_campaign_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listing, bid and cancel call of the log judged as the live service would."""
+    return _replay(_tables(spark, folder)).verdicts
+
+
+def replay_campaign_auctions(spark: SparkSession, folder: str) -> DataFrame:
+    """The auctions table the replay leaves after its last call."""
+    return _replay(_tables(spark, folder)).auctions
+
+
+def replay_campaign_bids(spark: SparkSession, folder: str) -> DataFrame:
+    """The bids table the replay leaves, with the call that placed each bid."""
+    return _replay(_tables(spark, folder)).bids
+
+
+def replay_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.plans.replay import verdict_counts
+    t = _tables(spark, folder)
+    return verdict_counts(_replay(t).verdicts, _clean(t))
+
+
+def replay_bid_history(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.plans.replay import replay_bid_history as _history
+    t = _tables(spark, folder)
+    return _history(_history_calls(t), _replay(t))
