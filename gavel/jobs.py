@@ -451,3 +451,40 @@ def replay_bid_history(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.plans.replay import replay_bid_history as _history
     t = _tables(spark, folder)
     return _history(_history_calls(t), _replay(t))
+
+
+# ------------------------------------------------------- state and versions
+
+def _scratch_root(spark: SparkSession, folder: str, purpose: str) -> str:
+    """A per-input folder under the cluster's shared checkpoint folder."""
+    import hashlib
+
+    from gavel.session import checkpoint_dir
+    base = checkpoint_dir(spark)
+    if not base:
+        raise ValueError(f"{purpose} needs a shared folder: set spark.checkpoint.dir "
+                         "or pass one explicitly")
+    return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+
+
+def daily_state_update(spark: SparkSession, folder: str, day: str | None = None,
+                       state_root: str | None = None) -> DataFrame:
+    """Nightly update for ``day`` (ISO date, default the last day of the log)."""
+    import datetime as dt
+
+    from gavel.plans.daily import daily_state_update as _update, last_day
+    t = _tables(spark, folder)
+    clean = _clean(t)
+    root = state_root or _scratch_root(spark, folder, "daily-state")
+    when = dt.date.fromisoformat(day) if day else last_day(clean)
+    return _update(clean, t.products, t.inventory, t.customer_accounts, _rules(t), root, when)
+
+
+def snapshot_state(spark: SparkSession, folder: str, out_folder: str | None = None,
+                   version: str = "v1") -> DataFrame:
+    """Write auctions, bids and the configuration as one version and count it back."""
+    from gavel.functions.rules import campaign_config as _config
+    from gavel.plans.state import snapshot_state as _snapshot
+    t = _tables(spark, folder)
+    root = out_folder or _scratch_root(spark, folder, "snapshots")
+    return _snapshot(spark, t.auctions, t.bids, _config(t.threshold), root, version)

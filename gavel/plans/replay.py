@@ -58,6 +58,8 @@ class ReplayResult:
     auctions: DataFrame
     bids: DataFrame
     intervals: DataFrame
+    new_bids: DataFrame
+    touched: DataFrame
 
 
 def empty_state(spark) -> ReplayState:
@@ -119,14 +121,22 @@ def _day_span(lo_col, hi_col):
 
 def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
            customer_accounts: DataFrame, rules: Rules, state: ReplayState | None = None,
-           accept_first_explicit: bool = False) -> ReplayResult:
-    """Apply the clean calls in call order to ``state`` (empty tables by default)."""
+           accept_first_explicit: bool = False, after_auction: int | None = None,
+           after_bid: int | None = None) -> ReplayResult:
+    """Apply the clean calls in call order to ``state`` (empty tables by default).
+
+    ``state.bids`` needs only the bids of open auctions; ``after_auction`` and
+    ``after_bid`` give the largest ids used so far when the stored tables are
+    not complete.
+    """
     spark = clean.sparkSession
     state = state or empty_state(spark)
     stored_auctions = state.auctions.dropDuplicates(["auction_id"])
     stored_bids = state.bids.dropDuplicates(["bid_id"])
-    max_auction = stored_auctions.agg(F.max("auction_id")).first()[0] or 0
-    max_bid = stored_bids.agg(F.max("bid_id")).first()[0] or 0
+    max_auction = after_auction if after_auction is not None else (
+        stored_auctions.agg(F.max("auction_id")).first()[0] or 0)
+    max_bid = after_bid if after_bid is not None else (
+        stored_bids.agg(F.max("bid_id")).first()[0] or 0)
 
     life = _run_lifecycle(_lifecycle_input(clean, state, products, inventory, rules))
     calls = life.where(F.col("row_type") == "call")
@@ -227,13 +237,14 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
     stored_bid_rows = stored_bids.select(
         "bid_id", "customer_id", "auction_id", "bid_amount", "bid_date",
         (F.col("seq") if "seq" in stored_bids.columns else F.lit(None)).cast("bigint").alias("seq"))
-    bids_out = stored_bid_rows.unionByName(
-        new_bids.select("bid_id", "customer_id", "auction_id", "bid_amount",
-                        F.col("ts").alias("bid_date"), "seq"))
+    added = new_bids.select("bid_id", "customer_id", "auction_id", "bid_amount",
+                            F.col("ts").alias("bid_date"), "seq")
+    bids_out = stored_bid_rows.unionByName(added)
 
     interval_ids = (intervals.join(ids, "akey")
                     .select("auction_id", "product_id", "open_us", "open_seq", "end_us", "end_seq"))
-    return ReplayResult(verdicts, auctions_out, bids_out, interval_ids)
+    return ReplayResult(verdicts, auctions_out, bids_out, interval_ids, added,
+                        touched.select(*AUCTION_COLUMNS))
 
 
 def verdict_counts(verdicts: DataFrame, clean: DataFrame) -> DataFrame:
