@@ -462,8 +462,12 @@ def _scratch_root(spark: SparkSession, folder: str, purpose: str) -> str:
     from gavel.session import checkpoint_dir
     base = checkpoint_dir(spark)
     if not base:
-        raise ValueError(f"{purpose} needs a shared folder: set spark.checkpoint.dir "
-                         "or pass one explicitly")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{purpose} needs a shared folder: set spark.checkpoint.dir "
+                             "or pass one explicitly")
+        import tempfile
+        # Local mode runs on one machine, so a private folder is shared by all tasks.
+        base = tempfile.mkdtemp(prefix="gavel-")
     return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
 
 
@@ -488,3 +492,62 @@ def snapshot_state(spark: SparkSession, folder: str, out_folder: str | None = No
     t = _tables(spark, folder)
     root = out_folder or _scratch_root(spark, folder, "snapshots")
     return _snapshot(spark, t.auctions, t.bids, _config(t.threshold), root, version)
+
+
+# --------------------------------------------------------------- streaming
+
+def _verdict_stream(spark: SparkSession, folder: str, purpose: str, lateness_seconds: int,
+                    root: str | None = None):
+    import os
+
+    from gavel.streaming.verdicts import StreamReplay, run_verdict_stream
+    t = _tables(spark, folder)
+    root = root or _scratch_root(spark, folder, purpose)
+    handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold, root,
+                           lateness_seconds)
+    return run_verdict_stream(spark, os.path.join(folder, "commands.parquet"), handler)
+
+
+def stream_command_verdicts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Verdicts of the call log read as a stream, tolerating 8 hours of lateness."""
+    return _verdict_stream(spark, folder, "stream-verdicts", 8 * 3600 + 60, root).verdicts()
+
+
+def stream_auction_closings(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Each auction's closing and winner, emitted once by the verdict stream."""
+    return _verdict_stream(spark, folder, "stream-verdicts", 8 * 3600 + 60, root).closings()
+
+
+def stream_verdicts_bounded_delay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Low-latency verdicts with a ten-minute delay; calls behind the frontier are dropped."""
+    return _verdict_stream(spark, folder, "stream-verdicts-10m", 600, root).verdicts()
+
+
+def replay_closings(spark: SparkSession, folder: str) -> DataFrame:
+    """Batch counterpart of the closing stream: every auction a sweep closed, with its winner."""
+    from gavel.plans.replay import closings
+    return closings(_replay(_tables(spark, folder)))
+
+
+def commands_per_minute(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Calls per kind in one-minute event-time windows, counted by a streaming job."""
+    import os
+
+    from gavel.streaming.counts import run_commands_per_minute
+    _tables(spark, folder)
+    root = root or _scratch_root(spark, folder, "commands-per-minute")
+    return run_commands_per_minute(spark, os.path.join(folder, "commands.parquet"), root)
+
+
+# ------------------------------------------------------------------ audits
+
+def audit_auction_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.operators.audit import audit_auction_rows as _audit
+    t = _tables(spark, folder)
+    return _audit(t.auctions, t.bids, t.threshold)
+
+
+def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.operators.audit import audit_keys as _audit
+    t = _tables(spark, folder)
+    return _audit(t.auctions, t.bids, t.products, t.customer_accounts)

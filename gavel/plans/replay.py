@@ -295,12 +295,17 @@ def replay_bid_history(history_calls: DataFrame, result: ReplayResult) -> DataFr
     return rows.unionByName(never)
 
 
-def closings(result: ReplayResult, clean: DataFrame) -> DataFrame:
-    """Each auction closed by a sweep, with the sweep instant and its winner."""
-    winners = result.bids.select(F.col("bid_id").alias("winner_bid"),
-                                 F.col("customer_id").alias("winner_customer_id"),
-                                 F.col("bid_amount").alias("winning_amount"))
-    return (result.auctions.where(F.col("status") == "Closed")
+def closing_rows(auctions: DataFrame, bids: DataFrame) -> DataFrame:
+    """Closed auctions with the sweep instant and the winning bid's customer and amount."""
+    winners = bids.select(F.col("bid_id").alias("winner_bid"),
+                          F.col("customer_id").alias("winner_customer_id"),
+                          F.col("bid_amount").alias("winning_amount"))
+    return (auctions.where(F.col("status") == "Closed")
             .join(winners, "winner_bid", "left")
             .select("auction_id", "product_id", F.col("end_date").alias("closed_at"), "winner_bid",
                     "winner_customer_id", "winning_amount"))
+
+
+def closings(result: ReplayResult) -> DataFrame:
+    """Each auction closed by a sweep during the replay, with its winner."""
+    return closing_rows(result.touched, result.bids)

@@ -25,9 +25,8 @@ def normalise_kind(kind: Column) -> Column:
     return F.lower(F.regexp_replace(kind, r"^[ \t]+|[ \t]+$", ""))
 
 
-def _classified(commands: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with its normalised kind and reject reason."""
-    once = commands.dropDuplicates(["seq"])
+def reject_reason() -> Column:
+    """Why a raw call is rejected ('unknown_kind', 'missing_field'), NULL when kept."""
     norm = normalise_kind(F.col("kind"))
     missing = (
         (norm.isin("add", "bid", "cancel") & F.col("product_id").isNull())
@@ -35,9 +34,15 @@ def _classified(commands: DataFrame) -> DataFrame:
         | ((norm == "history") & (F.col("customer_id").isNull() | F.col("start_time").isNull()
                                   | F.col("end_time").isNull()))
     )
-    reason = (F.when(F.col("kind").isNull() | ~norm.isin(*VALID_KINDS), F.lit("unknown_kind"))
-              .when(missing, F.lit("missing_field")))
-    return once.withColumn("norm_kind", norm).withColumn("reason", reason)
+    return (F.when(F.col("kind").isNull() | ~norm.isin(*VALID_KINDS), F.lit("unknown_kind"))
+            .when(missing, F.lit("missing_field")))
+
+
+def _classified(commands: DataFrame) -> DataFrame:
+    """One row per distinct ``seq`` with its normalised kind and reject reason."""
+    once = commands.dropDuplicates(["seq"])
+    return (once.withColumn("norm_kind", normalise_kind(F.col("kind")))
+            .withColumn("reason", reject_reason()))
 
 
 def ingest_commands(commands: DataFrame) -> DataFrame:
