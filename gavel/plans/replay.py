@@ -131,6 +131,8 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
     """
     spark = clean.sparkSession
     state = state or empty_state(spark)
+    # Every branch below reads the calls; derive them from the raw log once.
+    clean = materialize(calls_of(clean, "add", "bid", "cancel", "close"))
     stored_auctions = state.auctions.dropDuplicates(["auction_id"])
     stored_bids = state.bids.dropDuplicates(["bid_id"])
     max_auction = after_auction if after_auction is not None else (

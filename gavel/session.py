@@ -59,5 +59,10 @@ def materialize(df: DataFrame) -> DataFrame:
     and disk and recomputed from its deterministic lineage if a block is lost.
     """
     if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
+        # Persist first so the checkpoint writer reuses the computed blocks
+        # instead of evaluating the plan a second time.
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        written = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return written
     return df.persist(StorageLevel.MEMORY_AND_DISK)
