@@ -16,6 +16,7 @@ from gavel.functions.ordered import number_in_order
 from gavel.functions.rules import Rules
 from gavel.operators.catalog import eligible_products, price_bounds
 from gavel.schemas import MONEY
+from gavel.session import materialize
 
 ACCEPTED = "ACCEPTED"
 PRODUCT_NOT_ELIGIBLE = "PRODUCT_NOT_ELIGIBLE"
@@ -115,7 +116,8 @@ def admit_listings(adds: DataFrame, auctions: DataFrame, products: DataFrame,
                .when(F.col("_first").isNotNull() & (pos > F.col("_first")), ALREADY_LISTED)
                .when(F.col("date_verdict") != DATES_OK, F.col("date_verdict"))
                .otherwise(ACCEPTED))
-    judged = judged.withColumn("verdict", verdict)
+    # Read twice below (ids for the accepted calls, verdicts for all): compute once.
+    judged = materialize(judged.withColumn("verdict", verdict))
 
     max_id = once.agg(F.max("auction_id")).first()[0] or 0
     accepted = with_opening_price(judged.where(F.col("verdict") == ACCEPTED)
