@@ -6,10 +6,13 @@ or folder per table, and returns its full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.llm.decontamination import find_benchmark
+from gavel.llm.language import language_samples, predict_language
 from gavel.llm.packing import pack_documents
+from gavel.llm.quality import score_quality
 from gavel.llm.simhash import near_duplicates
 from gavel.llm.staging import Workspace
 from gavel.llm.token_files import read_token_files, write_token_files
@@ -56,3 +59,34 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     groups = near_duplicates(read(spark, folder, "documents"), shingle=3, max_bits=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def held_out(id_col: str = "doc_id") -> Column:
+    """A fifth of the documents, by a checksum of their id, from which nothing is learned."""
+    return F.crc32(F.col(id_col).cast("string").cast("binary")) % 5 == 0
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict the language of every document, learned from the language codes of four fifths of them."""
+    docs = read(spark, folder, "documents")
+    samples = language_samples(docs.where(~held_out()))
+    found = predict_language(docs.select("doc_id", "text"), samples)
+    return found.select("doc_id", held_out().alias("held_out"), F.col("language.lang").alias("lang_pred"),
+                        "language.score", "language.accepted")
+
+
+def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score the quality of every document, learned from the labels of four fifths of them."""
+    scored = score_quality(read(spark, folder, "documents"), read(spark, folder, "labels").where(~held_out()),
+                           metadata=("n_chars",))
+    return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
+def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the words of every document that lie in ten-word passages of benchmark items."""
+    found = find_benchmark(read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "benchmark"))
+    items = F.array_join(F.array_sort("benchmark_hits.items"), ",")
+    return found.select("doc_id", "benchmark_hits.n_words", "benchmark_hits.n_hit",
+                        F.size("benchmark_hits.items").cast("bigint").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"),
+                        (F.col("benchmark_hits.n_hit") > 0).alias("contaminated"))
