@@ -13,6 +13,7 @@ from gavel.llm.decontamination import find_benchmark
 from gavel.llm.language import language_samples, predict_language
 from gavel.llm.packing import pack_documents
 from gavel.llm.quality import score_quality
+from gavel.llm.secrets import PATTERNS, find_secrets, list_spans
 from gavel.llm.simhash import near_duplicates
 from gavel.llm.staging import Workspace
 from gavel.llm.token_files import read_token_files, write_token_files
@@ -90,3 +91,17 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("benchmark_hits.items").cast("bigint").alias("n_items"),
                         F.sha2(items, 256).alias("items_sha256"),
                         (F.col("benchmark_hits.n_hit") > 0).alias("contaminated"))
+
+
+def find_credentials(spark: SparkSession, folder: str) -> DataFrame:
+    """List the secrets of every document; spans that only their owners have join the plain patterns'."""
+    rows, spans = find_secrets(read(spark, folder, "documents"))
+    listed = list_spans(rows, spans)
+
+    def line(found: Column) -> Column:
+        return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = F.filter("spans", lambda s: s["kind"] != "owned")
+    count = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in PATTERNS]
+    return listed.select("doc_id", *count, F.sha2(line(base), 256).alias("base_sha256"),
+                         line(F.col("spans")).alias("spans"))

@@ -25,7 +25,7 @@ def plain_words(text: str) -> bytes:
     return NOT_LETTERS.sub(" ", text.lower()).encode()
 
 
-def language_samples(docs: DataFrame, size: int = 96 << 10, passage: int = 384, id_col: str = "doc_id",
+def language_samples(docs: DataFrame, size: int = 256 << 10, passage: int = 384, id_col: str = "doc_id",
                      text_col: str = "text", lang_col: str = "lang") -> dict[str, bytes]:
     """About ``size`` characters of raw text for each language, from passages all over its documents.
 
