@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from gavel.llm.decontamination import find_benchmark
 from gavel.llm.language import language_samples, predict_language
+from gavel.llm.order_minhash import compare_edited
 from gavel.llm.packing import pack_documents
+from gavel.llm.perspectives import rotate_perspectives
 from gavel.llm.quality import score_quality
 from gavel.llm.secrets import PATTERNS, find_secrets, list_spans
 from gavel.llm.simhash import near_duplicates
@@ -105,3 +107,21 @@ def find_credentials(spark: SparkSession, folder: str) -> DataFrame:
     count = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in PATTERNS]
     return listed.select("doc_id", *count, F.sha2(line(base), 256).alias("base_sha256"),
                          line(F.col("spans")).alias("spans"))
+
+
+def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document and a half-edited copy, to see how well fingerprints follow edits."""
+    compared = compare_edited(read(spark, folder, "documents"))
+
+    def digits(fingerprint: str) -> Column:
+        return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.hex(x))), "-")
+
+    return compared.select("doc_id", F.length("text").cast("bigint").alias("n_chars"),
+                           F.sha2("edited_text", 256).alias("edited_sha256"),
+                           digits("fingerprint").alias("fingerprint"),
+                           digits("edited_fingerprint").alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def format_perspectives(spark: SparkSession, folder: str) -> DataFrame:
+    """Render every conversation once for each participant, with that speaker as the assistant."""
+    return rotate_perspectives(read(spark, folder, "conversations"))
