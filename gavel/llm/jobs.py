@@ -15,6 +15,7 @@ from gavel.llm.order_minhash import compare_edited
 from gavel.llm.packing import pack_documents
 from gavel.llm.perspectives import rotate_perspectives
 from gavel.llm.quality import score_quality
+from gavel.llm.repeated_passages import remove_repeated
 from gavel.llm.secrets import PATTERNS, find_secrets, list_spans
 from gavel.llm.simhash import near_duplicates
 from gavel.llm.staging import Workspace
@@ -27,10 +28,15 @@ BATCH_ROWS = 2000
 BATCH_BYTES = 8 << 20
 
 
-def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def prepare(spark: SparkSession) -> None:
+    """Settings that the jobs need, on any session."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
+def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    prepare(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -125,3 +131,9 @@ def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:
 def format_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Render every conversation once for each participant, with that speaker as the assistant."""
     return rotate_perspectives(read(spark, folder, "conversations"))
+
+
+def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove passages of 13 words and more that an earlier document already has."""
+    return remove_repeated(read(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

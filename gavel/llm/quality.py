@@ -65,9 +65,9 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
                   threshold: float = 0.3, keep: tuple[str, ...] = ()) -> DataFrame:
     """Score every document by a model learned from ``labels``.
 
-    Returns the id column and the columns named in ``keep``, then ``score``
-    (0 to 1, higher: label 1 likelier) and ``predicted`` (1 from
-    ``threshold``). ``labels`` has the id column and 0 or 1 in ``label_col``;
+    Returns the id column, ``score`` (0 to 1, higher: label 1 likelier),
+    ``predicted`` (1 from ``threshold``) and ``document``, a struct of the id
+    and the columns named in ``keep``. ``labels`` has the id column and 0 or 1 in ``label_col``;
     null labels are left out. The model is fitted on about ``training_rows``
     labelled rows, chosen by a hash of their id. Null and empty texts are
     scored too. Without labels of both kinds there is nothing to learn, and a
@@ -88,6 +88,6 @@ def score_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     train.unpersist()
     kept = list(dict.fromkeys((id_col, *keep)))
     scored = model.transform(features(docs, [F.col(c) for c in kept], text_col, metadata, word_features))
-    score = vector_to_array("probability")[1]
-    return (scored.select("kept.*", score.alias("_score"))
-            .select(*kept, F.col("_score").alias("score"), (F.col("_score") >= threshold).cast("int").alias("predicted")))
+    scored = scored.select("kept", vector_to_array("probability")[1].alias("score"))
+    return scored.select(F.col("kept")[id_col].alias(id_col), "score",
+                         (F.col("score") >= threshold).cast("int").alias("predicted"), F.col("kept").alias("document"))
