@@ -25,7 +25,7 @@ from gavel.session import configure
 
 # Texts vary from a word to whole books, so Python workers get few at a time.
 BATCH_ROWS = 2000
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 def prepare(spark: SparkSession) -> None:

@@ -40,7 +40,7 @@ def _byte_letters() -> dict[int, int]:
 class TextEncoder:
     """Encodes batches of texts into one flat id array with offsets."""
 
-    def __init__(self, path: str, remembered: int = 600_000):
+    def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
