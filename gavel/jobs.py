@@ -119,9 +119,9 @@ def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------- call log ingest
 
-def _clean(t: Tables) -> DataFrame:
+def _clean(t: Tables, *kinds: str) -> DataFrame:
     from gavel.sources.commands import ingest_commands as _ingest
-    return _ingest(t.commands)
+    return _ingest(t.commands, *kinds)
 
 
 def _rules(t: Tables):
@@ -185,8 +185,7 @@ def eligible_not_listed(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- listing
 
 def _adds(t: Tables) -> DataFrame:
-    from gavel.sources.commands import calls_of
-    return calls_of(_clean(t), "add")
+    return _clean(t, "add")
 
 
 def listing_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,8 +215,7 @@ def admit_listings(spark: SparkSession, folder: str) -> DataFrame:
 # ----------------------------------------------------------------- bidding
 
 def _bid_calls(t: Tables) -> DataFrame:
-    from gavel.sources.commands import calls_of
-    return calls_of(_clean(t), "bid")
+    return _clean(t, "bid")
 
 
 def screen_bids(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,16 +270,14 @@ def close_expired_auctions(spark: SparkSession, folder: str,
 
 def cancel_auctions(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators.settlement import cancel_auctions as _cancel
-    from gavel.sources.commands import calls_of
     t = _tables(spark, folder)
-    return _cancel(calls_of(_clean(t), "cancel"), t.auctions)
+    return _cancel(_clean(t, "cancel"), t.auctions)
 
 
 # ----------------------------------------------------------------- history
 
 def _history_calls(t: Tables) -> DataFrame:
-    from gavel.sources.commands import calls_of
-    return calls_of(_clean(t), "history")
+    return _clean(t, "history")
 
 
 def bid_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -385,27 +381,27 @@ def commands_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def bid_volume_sliding(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.bid_volume_sliding(_clean(_tables(spark, folder)))
+    return traffic.bid_volume_sliding(_clean(_tables(spark, folder), "bid"))
 
 
 def bidder_sessions(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.bidder_sessions(_clean(_tables(spark, folder)))
+    return traffic.bidder_sessions(_clean(_tables(spark, folder), "bid"))
 
 
 def hot_products(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.hot_products(_clean(_tables(spark, folder)))
+    return traffic.hot_products(_clean(_tables(spark, folder), "add", "bid", "cancel"))
 
 
 def bids_per_hour_of_day(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.bids_per_hour_of_day(_clean(_tables(spark, folder)))
+    return traffic.bids_per_hour_of_day(_clean(_tables(spark, folder), "bid"))
 
 
 def approx_distinct_bidders(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.approx_distinct_bidders(_clean(_tables(spark, folder)))
+    return traffic.approx_distinct_bidders(_clean(_tables(spark, folder), "bid"))
 
 
 def client_error_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -415,7 +411,7 @@ def client_error_rates(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_heavy_bidders(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import traffic
-    return traffic.approx_heavy_bidders(_clean(_tables(spark, folder)))
+    return traffic.approx_heavy_bidders(_clean(_tables(spark, folder), "bid"))
 
 
 # ------------------------------------------------------------------ replay
@@ -460,6 +456,9 @@ def _scratch_root(spark: SparkSession, folder: str, purpose: str) -> str:
     import hashlib
 
     from gavel.session import checkpoint_dir
+    from gavel.plans.state import list_files
+    # State belongs to the tables as they are; changed tables start afresh.
+    content = "\n".join([folder, *list_files(spark, folder)])
     base = checkpoint_dir(spark)
     if not base:
         if not spark.sparkContext.master.startswith("local"):
@@ -468,7 +467,7 @@ def _scratch_root(spark: SparkSession, folder: str, purpose: str) -> str:
         import tempfile
         # Local mode runs on one machine, so a private folder is shared by all tasks.
         base = tempfile.mkdtemp(prefix="gavel-")
-    return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(folder.encode()).hexdigest()[:12]}"
+    return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(content.encode()).hexdigest()[:12]}"
 
 
 def daily_state_update(spark: SparkSession, folder: str, day: str | None = None,
@@ -497,14 +496,14 @@ def snapshot_state(spark: SparkSession, folder: str, out_folder: str | None = No
 # --------------------------------------------------------------- streaming
 
 def _verdict_stream(spark: SparkSession, folder: str, purpose: str, lateness_seconds: int,
-                    root: str | None = None):
+                    root: str | None = None, drop_late: bool = False):
     import os
 
     from gavel.streaming.verdicts import StreamReplay, run_verdict_stream
     t = _tables(spark, folder)
     root = root or _scratch_root(spark, folder, purpose)
     handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold, root,
-                           lateness_seconds)
+                           lateness_seconds, drop_late)
     return run_verdict_stream(spark, os.path.join(folder, "commands.parquet"), handler)
 
 
@@ -519,8 +518,8 @@ def stream_auction_closings(spark: SparkSession, folder: str, root: str | None =
 
 
 def stream_verdicts_bounded_delay(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Low-latency verdicts with a ten-minute delay; calls behind the frontier are dropped."""
-    return _verdict_stream(spark, folder, "stream-verdicts-10m", 600, root).verdicts()
+    """Low-latency verdicts with a ten-minute delay; calls further behind get none and are kept aside."""
+    return _verdict_stream(spark, folder, "stream-verdicts-10m", 600, root, drop_late=True).verdicts()
 
 
 def replay_closings(spark: SparkSession, folder: str) -> DataFrame:

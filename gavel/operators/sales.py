@@ -129,7 +129,7 @@ def select_store_sites(margins: DataFrame, top_pairs: DataFrame, k: int = 2) ->
     """
     spark = margins.sparkSession
     kept = spark.sql("SELECT city, total_gross_margin FROM {m} "
-                     "WHERE city NOT IN (SELECT city FROM {t})", m=margins, t=top_pairs)
+                     "WHERE city IS NOT NULL AND city NOT IN (SELECT city FROM {t})", m=margins, t=top_pairs)
     order = [F.col("total_gross_margin").desc_nulls_last(), F.col("city").asc()]
     return (kept.orderBy(*order).limit(k)
             .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),

@@ -6,20 +6,24 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.functions.ordered import running_max_before
+from gavel.session import materialize
 from gavel.sources.commands import calls_of, classify_with_client
 
 LATE_AFTER_SECONDS = 600
 
 
-def late_commands(clean: DataFrame, delay_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+def late_commands(clean: DataFrame, delay_seconds: int = LATE_AFTER_SECONDS,
+                  seen_before_us: int | None = None) -> DataFrame:
     """Calls arriving more than ``delay_seconds`` behind the event time already seen.
 
     The running maximum of ``ts`` in arrival order is computed over
-    range-partitioned arrival order, not one global window.
+    range-partitioned arrival order, not one global window. Of calls that go
+    on an earlier batch, ``seen_before_us`` is that batch's latest ``ts``.
     """
     seen = running_max_before(clean.select("seq", "kind", "ts", "received_at"),
                               ["received_at", "seq"], "ts", "_seen")
-    behind = (F.unix_micros("_seen") - F.unix_micros("ts")) / F.lit(1e6)
+    latest = F.greatest(F.unix_micros("_seen"), F.lit(seen_before_us).cast("bigint"))
+    behind = (latest - F.unix_micros("ts")) / F.lit(1e6)
     return (seen.withColumn("behind_seconds", behind)
             .where(F.col("behind_seconds") > delay_seconds)
             .select("seq", "kind", "ts", "received_at", "behind_seconds"))
@@ -69,9 +73,9 @@ def bidder_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def hot_products(clean: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` products by add, bid and cancel calls, with their share of all of them."""
     calls = calls_of(clean, "add", "bid", "cancel")
-    total = calls.count()
-    per = calls.groupBy("product_id").agg(F.count(F.lit(1)).alias("calls"),
-                                          F.count(F.when(F.col("kind") == "bid", 1)).alias("bids"))
+    per = materialize(calls.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("calls"), F.count(F.when(F.col("kind") == "bid", 1)).alias("bids")))
+    total = per.agg(F.sum("calls")).first()[0] or 0
     order = [F.col("calls").desc(), F.col("product_id").asc()]
     return (per.orderBy(*order).limit(top)
             .select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
@@ -112,7 +116,6 @@ def approx_heavy_bidders(clean: DataFrame, share: float = 0.001) -> DataFrame:
     task, which is a single pass over the calls and well within the allowed
     error of a heavy-hitter sketch.
     """
-    bids = calls_of(clean, "bid")
-    per = bids.groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_calls"))
-    total = bids.count()
+    per = materialize(calls_of(clean, "bid").groupBy("customer_id").agg(F.count(F.lit(1)).alias("est_calls")))
+    total = per.agg(F.sum("est_calls")).first()[0] or 0
     return per.where(F.col("est_calls") > F.lit(share * total)).select("customer_id", "est_calls")

@@ -2,7 +2,8 @@
 
 A version is a folder holding several tables. Each attempt to write it goes
 to a fresh ``attempt-<id>`` sub-folder; only after every table is written is
-a ``_COMPLETE`` marker written that names the attempt. Readers follow the
+a ``_COMPLETE`` file published that names the attempt. It is written under a
+temporary name and renamed, so it never exists without its content. Readers follow the
 marker, so a version is visible only when all its tables are complete, a
 crashed attempt is simply ignored, and writing a version that is already
 complete does nothing. Nothing is ever overwritten or deleted.
@@ -44,12 +45,41 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def list_files(spark: SparkSession, path: str) -> list[str]:
+    """Every file under ``path`` with its length and time of change."""
+    fs, p = _fs(spark, path)
+    found, files = [], fs.listFiles(p, True)
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return sorted(found)
+
+
 def complete_attempt(spark: SparkSession, version_path: str) -> str | None:
     """The attempt folder a complete version points to, or None."""
-    marker = f"{version_path}/{MARKER}"
-    if not exists(spark, marker):
+    fs, marker = _fs(spark, f"{version_path}/{MARKER}")
+    if not fs.exists(marker):
         return None
-    return spark.read.text(marker).first()[0]
+    java = spark.sparkContext._jvm.java.io
+    reader = java.BufferedReader(java.InputStreamReader(fs.open(marker)))
+    try:
+        return reader.readLine()
+    finally:
+        reader.close()
+
+
+def _publish(spark: SparkSession, version_path: str, attempt: str) -> None:
+    """Name ``attempt`` in the version's marker, unless another attempt is named there."""
+    sc = spark.sparkContext
+    fs, draft = _fs(spark, f"{version_path}/{attempt}/{MARKER}")
+    out = fs.create(draft, False)
+    out.write(bytearray(attempt.encode()))
+    out.close()
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    files = hadoop.FileContext.getFileContext(draft.toUri(), sc._jsc.hadoopConfiguration()) \
+        if draft.toUri().getScheme() else hadoop.FileContext.getFileContext(sc._jsc.hadoopConfiguration())
+    never_overwrite = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    files.rename(draft, hadoop.Path(f"{version_path}/{MARKER}"), never_overwrite)
 
 
 def write_version(spark: SparkSession, version_path: str, tables: dict[str, DataFrame]) -> str:
@@ -61,8 +91,7 @@ def write_version(spark: SparkSession, version_path: str, tables: dict[str, Data
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{version_path}/{attempt}/{name}")
     try:
-        (spark.createDataFrame([(attempt,)], "value string").coalesce(1)
-         .write.mode("errorifexists").text(f"{version_path}/{MARKER}"))
+        _publish(spark, version_path, attempt)
     except Exception:
         # Another writer completed the version first; its attempt wins.
         winner = complete_attempt(spark, version_path)

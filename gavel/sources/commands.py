@@ -39,30 +39,33 @@ def reject_reason() -> Column:
 
 
 def _classified(commands: DataFrame) -> DataFrame:
-    """One row per distinct ``seq`` with its normalised kind and reject reason."""
-    once = commands.dropDuplicates(["seq"])
-    return (once.withColumn("norm_kind", normalise_kind(F.col("kind")))
+    """Every delivery with its normalised kind and reject reason."""
+    return (commands.withColumn("norm_kind", normalise_kind(F.col("kind")))
             .withColumn("reason", reject_reason()))
 
 
-def ingest_commands(commands: DataFrame) -> DataFrame:
-    """The clean calls: one row per well-formed call, kind normalised, client dropped."""
-    return (_classified(commands)
-            .where(F.col("reason").isNull())
-            .withColumn("kind", F.col("norm_kind"))
-            .select(*CLEAN_COLUMNS))
+def ingest_commands(commands: DataFrame, *kinds: str) -> DataFrame:
+    """The clean calls: one row per well-formed call, kind normalised, client dropped.
+
+    With ``kinds``, only calls of these. Repeated deliveries are identical, so
+    the filters come first and only what they keep is shuffled to remove them.
+    """
+    kept = _classified(commands).where(F.col("reason").isNull())
+    if kinds:
+        kept = kept.where(F.col("norm_kind").isin(*kinds))
+    return kept.withColumn("kind", F.col("norm_kind")).select(*CLEAN_COLUMNS).dropDuplicates(["seq"])
 
 
 def quarantine_commands(commands: DataFrame) -> DataFrame:
     """Every rejected call once, with its kind exactly as logged and the reason."""
     return (_classified(commands)
             .where(F.col("reason").isNotNull())
-            .select("seq", "kind", "reason"))
+            .select("seq", "kind", "reason").dropDuplicates(["seq"]))
 
 
 def classify_with_client(commands: DataFrame) -> DataFrame:
     """Distinct calls with client and reject reason (NULL when kept)."""
-    return _classified(commands).select("seq", "client", "reason")
+    return _classified(commands).select("seq", "client", "reason").dropDuplicates(["seq"])
 
 
 def write_ingested(commands: DataFrame, folder: str, mode: str = "errorifexists") -> tuple[str, str]:

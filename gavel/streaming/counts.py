@@ -1,11 +1,12 @@
 """Streaming count of calls per kind in tumbling one-minute event-time windows.
 
-The call log is read as a stream; repeated deliveries are dropped within the
-watermark, kinds are normalised as in ingest, and counts are kept per
-(window, kind) in the state store. Each micro-batch emits the windows it
-updated (update mode) into a write-once version, so the latest row per key is
-the full count, however late a call arrives within the watermark, and a
-restart from the checkpoint does not count anything twice.
+The call log is read as a stream; repeated deliveries are dropped, kinds are
+normalised as in ingest, and counts are kept per (window, kind) in the state
+store. Each micro-batch emits the windows it updated (update mode) into a
+write-once version, so the latest row per key is the full count, however late
+a call arrives, and a restart from the checkpoint does not count anything
+twice. The state keeps the number of every call for that; where calls can be
+trusted to arrive within some delay, a ``lateness`` bounds it.
 """
 
 from __future__ import annotations
@@ -26,9 +27,11 @@ def well_formed(calls: DataFrame) -> DataFrame:
             .withColumn("kind", normalise_kind(F.col("kind"))))
 
 
-def per_minute_stream(calls: DataFrame, lateness: str = "9 hours") -> DataFrame:
-    deduped = calls.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"])
-    return (well_formed(deduped)
+def per_minute_stream(calls: DataFrame, lateness: str | None = None) -> DataFrame:
+    calls = well_formed(calls).select("seq", "ts", "kind")
+    once = (calls.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(["seq"]) if lateness
+            else calls.dropDuplicates(["seq"]))
+    return (once
             .groupBy(F.window("ts", "1 minute").alias("w"), "kind")
             .agg(F.count(F.lit(1)).alias("calls"))
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
@@ -36,7 +39,7 @@ def per_minute_stream(calls: DataFrame, lateness: str = "9 hours") -> DataFrame:
 
 
 def run_commands_per_minute(spark: SparkSession, commands_path: str, root: str,
-                            lateness: str = "9 hours", max_files: int | None = None) -> DataFrame:
+                            lateness: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run (or resume) the count stream over what is available; return the counts."""
     root = root.rstrip("/")
 

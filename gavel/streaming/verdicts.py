@@ -12,9 +12,16 @@ Every micro-batch writes one write-once version (verdicts, closings, state,
 carried calls, counters). A batch that Spark re-runs after a failure finds
 its version complete and does nothing, or starts a fresh attempt if the
 earlier one died half-way, so each call's verdict reaches the sink exactly
-once and never changes. With a lateness shorter than the real delays (the
-low-latency variant), calls that arrive behind the finalised frontier are
-dropped and counted.
+once and never changes.
+
+At the end of the input the calls still carried are judged as well, in a
+``tail`` beside the last batch. It is not part of the state: when more input
+comes, the stream goes on from the last batch and that tail is forgotten.
+
+The low-latency variant (``drop_late``) waits for a fixed delay only. A call
+is late if it arrives more than that delay behind the event time of the calls
+that arrived before it. This depends on the calls alone, not on how files
+fall into batches. Late calls are kept in a table of their own.
 """
 
 from __future__ import annotations
@@ -23,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.functions.rules import load_rules
+from gavel.operators.traffic import late_commands
 from gavel.plans.replay import ReplayState, closing_rows, replay
 from gavel.plans.state import complete_attempt, is_file, list_dirs, read_version, write_version
 from gavel.schemas import TABLES, VERDICT_SCHEMA
@@ -41,7 +49,8 @@ VERSION_SCHEMAS = {
     "new_bids": TABLES["bids"] + ", seq bigint",
     "carry": TABLES["commands"],
     "meta": "frontier_us bigint, max_received_us bigint, max_auction_id bigint, "
-            "max_bid_id bigint, dropped bigint",
+            "max_bid_id bigint, max_ts_us bigint",
+    "late": "seq bigint, kind string, ts timestamp, received_at timestamp",
 }
 
 
@@ -50,7 +59,7 @@ class StreamReplay:
 
     def __init__(self, spark: SparkSession, products: DataFrame, inventory: DataFrame,
                  customer_accounts: DataFrame, threshold: DataFrame, root: str,
-                 lateness_seconds: int = 8 * 3600):
+                 lateness_seconds: int = 8 * 3600, drop_late: bool = False):
         self.spark = spark
         self.products = products
         self.inventory = inventory
@@ -58,6 +67,7 @@ class StreamReplay:
         self.rules = load_rules(threshold)
         self.root = root.rstrip("/")
         self.lateness_us = int(lateness_seconds) * 1_000_000
+        self.drop_late = drop_late
 
     # -- versions -------------------------------------------------------
     def _versions(self) -> list[str]:
@@ -77,15 +87,19 @@ class StreamReplay:
     def _name(batch_id: int) -> str:
         return f"batch={batch_id:012d}"
 
+    @staticmethod
+    def _tail(batch_id: int) -> str:
+        return f"tail={batch_id:012d}"
+
     # -- processing -----------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        name = self._name(batch_id)
+        name = self._tail(batch_id) if final else self._name(batch_id)
         if complete_attempt(self.spark, self._path(name)):
             return
-        earlier = [n for n in self._versions() if n < name]
+        earlier = [n for n in self._versions() if n < self._name(batch_id + final)]
         spark = self.spark
         raw = batch.select(*[f.split(" ")[0] for f in VERSION_SCHEMAS["carry"].split(", ")])
         if earlier:
@@ -95,21 +109,32 @@ class StreamReplay:
             state = ReplayState(prev["auctions"], prev["open_bids"])
             old_frontier, old_received = meta["frontier_us"], meta["max_received_us"]
             after_auction, after_bid = meta["max_auction_id"], meta["max_bid_id"]
+            old_ts = meta["max_ts_us"]
         else:
             pending, state = raw, None
             old_frontier, old_received, after_auction, after_bid = NEG_INF, NEG_INF, 0, 0
-        arrived = raw.agg(F.max(F.unix_micros("received_at"))).first()[0]
+            old_ts = NEG_INF
+        arrived, last_ts = ingest_commands(raw).agg(F.max(F.unix_micros("received_at")),
+                                                    F.max(F.unix_micros("ts"))).first()
         received = max(old_received, arrived if arrived is not None else NEG_INF)
+        newest = max(old_ts, last_ts if last_ts is not None else NEG_INF)
         if final:
             frontier = POS_INF
         elif received == NEG_INF:
             frontier = old_frontier
         else:
-            frontier = max(old_frontier, received - self.lateness_us)
+            frontier = max(old_frontier, (newest if self.drop_late else received) - self.lateness_us)
 
         ts_us = F.unix_micros("ts")
-        behind = pending.where(ts_us < F.lit(old_frontier))
-        dropped = behind.select("seq").distinct().count() if old_frontier > NEG_INF else 0
+        if self.drop_late:
+            late = late_commands(ingest_commands(raw), self.lateness_us // 1_000_000,
+                                 seen_before_us=old_ts if earlier else None)
+            pending = pending.join(late.select("seq"), "seq", "left_anti").select(*raw.columns)
+        else:
+            late = ingest_commands(pending.where(ts_us < F.lit(old_frontier)), "add", "bid", "cancel")
+        # A repeated delivery of a call that has its verdict is not late.
+        late = late.select("seq", "kind", "ts", "received_at").join(
+            self._union("verdicts", earlier).select("seq"), "seq", "left_anti")
         live = pending.where(ts_us >= F.lit(old_frontier))
         ready = live.where(ts_us < F.lit(frontier))
         carry = live.where(ts_us >= F.lit(frontier))
@@ -124,25 +149,29 @@ class StreamReplay:
         open_bids = prior_open.unionByName(result.new_bids).join(open_ids, "auction_id", "left_semi")
         closed = closing_rows(result.touched, prior_open.unionByName(result.new_bids))
         meta = spark.createDataFrame(
-            [(frontier, received, max(top_auction, after_auction), max(top_bid, after_bid), dropped)],
+            [(frontier, received, max(top_auction, after_auction), max(top_bid, after_bid), newest)],
             VERSION_SCHEMAS["meta"])
         self._write(name, {"verdicts": result.verdicts, "closings": closed,
                            "quarantine": quarantine_commands(ready), "auctions": result.auctions,
                            "open_bids": open_bids, "new_bids": result.new_bids, "carry": carry,
-                           "meta": meta})
+                           "meta": meta, "late": late})
 
     def flush(self) -> None:
-        """Finalise every call still carried, as at the end of the stream."""
+        """Judge every call still carried, as if no more input came."""
         versions = self._versions()
-        last = int(versions[-1].split("=")[1]) if versions else -1
-        if versions and self._read(versions[-1])["meta"].first()["frontier_us"] == POS_INF:
-            return
-        empty = self.spark.createDataFrame([], TABLES["commands"])
-        self.process(empty, last + 1, final=True)
+        if versions:
+            empty = self.spark.createDataFrame([], TABLES["commands"])
+            self.process(empty, int(versions[-1].split("=")[1]), final=True)
 
     # -- sinks ----------------------------------------------------------
-    def _union(self, table: str) -> DataFrame:
-        parts = [self._read(n)[table] for n in self._versions()]
+    def _finished(self) -> list[str]:
+        """All batches, and the tail of the last one if it was judged."""
+        versions = self._versions()
+        tails = [self._tail(int(n.split("=")[1])) for n in versions[-1:]]
+        return versions + [n for n in tails if complete_attempt(self.spark, self._path(n))]
+
+    def _union(self, table: str, names: list[str] | None = None) -> DataFrame:
+        parts = [self._read(n)[table] for n in (self._finished() if names is None else names)]
         if not parts:
             return self.spark.createDataFrame([], VERSION_SCHEMAS[table])
         out = parts[0]
@@ -159,8 +188,9 @@ class StreamReplay:
     def quarantine(self) -> DataFrame:
         return self._union("quarantine")
 
-    def dropped(self) -> int:
-        return self._union("meta").agg(F.sum("dropped")).first()[0] or 0
+    def late(self) -> DataFrame:
+        """Calls that came too late for a verdict, once each."""
+        return self._union("late").dropDuplicates(["seq"])
 
 
 def commands_stream(spark: SparkSession, commands_path: str, max_files: int | None = None) -> DataFrame:

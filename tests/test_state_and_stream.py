@@ -3,12 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from gavel.operators.traffic import late_commands
 from gavel.functions.rules import campaign_config, load_rules
 from gavel.plans.daily import daily_state_update, last_day, replay_by_day
 from gavel.plans.replay import closings, replay
-from gavel.plans.state import snapshot_state
+from gavel.plans import state
+from gavel.plans.state import complete_attempt, snapshot_state
 from gavel.sources import Tables
 from gavel.sources.commands import ingest_commands
 from gavel.streaming.counts import run_commands_per_minute
@@ -33,6 +36,71 @@ def test_stream_equals_batch_replay(spark, sf0001, scratch):
     assert handler.verdicts().count() == batch.verdicts.count()
 
 
+def _in_files(commands, folder, parts):
+    """The call log in arrival order, cut into files that arrive one after the other."""
+    rows = commands.orderBy("received_at", "seq").toPandas()
+    size = -(-len(rows) // parts)
+    schema = commands.schema
+    for i in range(parts):
+        part = commands.sparkSession.createDataFrame(
+            commands.join(commands.sparkSession.createDataFrame(
+                [(int(s),) for s in rows.seq[i * size:(i + 1) * size].unique()], "seq long"), "seq", "left_semi")
+            .collect(), schema)
+        yield lambda part=part: part.coalesce(1).write.mode("append").parquet(folder)
+
+
+def test_stream_goes_on_after_its_end(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    log = os.path.join(scratch, "log")
+    handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold,
+                           os.path.join(scratch, "state"), 8 * 3600 + 60)
+    first, second, third = _in_files(t.commands, log, 3)
+    first()
+    second()
+    run_verdict_stream(spark, log, handler, max_files=1)
+    early = handler.verdicts().count()
+    third()
+    run_verdict_stream(spark, log, handler, max_files=1)
+    batch = replay(ingest_commands(t.commands), t.products, t.inventory, t.customer_accounts,
+                   load_rules(t.threshold))
+    assert early < batch.verdicts.count()
+    assert _sorted(handler.verdicts()) == _sorted(batch.verdicts)
+    assert _sorted(handler.closings()) == _sorted(closings(batch))
+    assert handler.late().count() == 0
+
+
+def test_bounded_delay_does_not_depend_on_files(spark, sf0001, scratch):
+    t = Tables(spark, sf0001)
+    clean = ingest_commands(t.commands)
+    late = late_commands(clean)
+    want = replay(clean.join(late.select("seq"), "seq", "left_anti"), t.products, t.inventory,
+                  t.customer_accounts, load_rules(t.threshold)).verdicts
+    for parts in (1, 3):
+        log = os.path.join(scratch, f"log-{parts}")
+        for write in _in_files(t.commands, log, parts):
+            write()
+        handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold,
+                               os.path.join(scratch, f"state-{parts}"), 600, drop_late=True)
+        run_verdict_stream(spark, log, handler, max_files=1)
+        assert _sorted(handler.verdicts()) == _sorted(want)
+        assert _sorted(handler.late().select("seq")) == _sorted(late.select("seq"))
+
+
+def test_version_survives_a_stop_before_its_marker(spark, sf0001, scratch, monkeypatch):
+    t = Tables(spark, sf0001)
+    args = (spark, t.auctions, t.bids, campaign_config(t.threshold), scratch, "v1")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(state, "_publish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            snapshot_state(*args)
+    assert complete_attempt(spark, os.path.join(scratch, "v1")) is None
+    assert dict(_sorted(snapshot_state(*args)))["auctions"] == t.auctions.count()
+
+
 def test_daily_update_equals_replay_and_is_idempotent(spark, sf0001, scratch):
     t = Tables(spark, sf0001)
     rules = load_rules(t.threshold)
@@ -64,7 +132,7 @@ def test_snapshot_is_write_once(spark, sf0001, scratch):
     assert dict(first) == {"auctions": t.auctions.count(), "bids": t.bids.count(), "threshold": 1}
     again = _sorted(snapshot_state(spark, t.auctions.limit(1), t.bids, config, scratch, "v1"))
     assert again == first
-    entries = sorted(os.listdir(os.path.join(scratch, "v1")))
+    entries = sorted(e for e in os.listdir(os.path.join(scratch, "v1")) if not e.startswith("."))
     assert entries[0] == "_COMPLETE" and len([e for e in entries if e.startswith("attempt-")]) == 1
 
 
