@@ -157,8 +157,11 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     shared = _shared_anchors(texts, window).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     passages = store.write(_passages(texts.join(shared, "doc_id").select("doc_id", "text", "shared"), window), "passages")
-    owners = store.write(_first_owners(passages, window, shard_words), "owners")
-    repeats = (passages.join(owners, ["anchor", "passage"])
+    owners = store.write(_first_owners(passages, window, shard_words).select(
+        "anchor", F.xxhash64("passage").alias("passage_id"), "firsts"), "owners")
+    # Within an anchor, a hash names a passage, so the join moves no text.
+    repeats = (passages.select("anchor", F.xxhash64("passage").alias("passage_id"), "doc_id", "begin")
+               .join(owners, ["anchor", "passage_id"])
                .select("doc_id", F.expr("transform(filter(sequence(0, size(firsts) - 1), i -> firsts[i] < doc_id), "
                                         "i -> i + begin)").alias("starts"))
                .where(F.size("starts") > 0)
