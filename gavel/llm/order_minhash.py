@@ -26,7 +26,7 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str, k: int = 3, bin_bit
     """
     mask, low = (1 << HASH_BITS) - 1, (1 << PLACE_BITS) - 1
     bin_of = HASH_BITS + PLACE_BITS - bin_bits
-    kmer = ", ".join(f"_words[i + {j}]" for j in range(k))
+    kmer = ", ".join(f"get(_words, i + {j})" for j in range(k))
     steps = {
         "_words": F.filter(F.split(text_col, WORD_GAP), lambda w: w != ""),
         # Ascending by hash, so that the repeats of a k-mer stand side by side in the order of the text.
