@@ -14,8 +14,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 from xxhash import xxh64_intdigest
 
 from gavel.llm.fm_index import FMIndex
@@ -77,13 +79,22 @@ def _shared_anchors(docs: DataFrame, window: int) -> DataFrame:
             .mapInArrow(keep_shared, schema))
 
 
+@F.pandas_udf(BinaryType())
+def compress(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Each text by itself, for joins that move all of them."""
+    compressor = zstandard.ZstdCompressor()
+    for texts in batches:
+        yield pd.Series([None if t is None else compressor.compress(bytes(t)) for t in texts], dtype=object)
+
+
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """The stretches of each document whose anchor is in its array ``shared``."""
+    """The stretches of each document (compressed) whose anchor is in its array ``shared``."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
             rows: tuple[list, list, list, list] = ([], [], [], [])
             for doc_id, text, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                words = text.split()
+                words = decompress(text).split()
                 keys, begins = anchors(words, window)
                 for i in np.flatnonzero(np.isin(keys, shared)):
                     a, b = int(begins[i]), int(begins[i + 1]) + window - 1
@@ -156,7 +167,8 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     store = workspace or Workspace(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
     shared = _shared_anchors(texts, window).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
-    passages = store.write(_passages(texts.join(shared, "doc_id").select("doc_id", "text", "shared"), window), "passages")
+    packed = texts.withColumn("text", compress("text"))
+    passages = store.write(_passages(packed.join(shared, "doc_id").select("doc_id", "text", "shared"), window), "passages")
     owners = store.write(_first_owners(passages, window, shard_words).select(
         "anchor", F.xxhash64("passage").alias("passage_id"), "firsts"), "owners")
     # Within an anchor, a hash names a passage, so the join moves no text.
@@ -169,10 +181,11 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept string")
     def cut(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        decompress = zstandard.ZstdDecompressor().decompress
         for texts, starts in batches:
             rows = []
             for text, begins in zip(texts, starts, strict=True):
-                words = bytes(text).split() if text is not None else []
+                words = decompress(text).split() if text is not None else []
                 if begins is None:
                     rows.append((len(words), 0, b" ".join(words).decode()))
                     continue
@@ -183,5 +196,5 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
                 rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
             yield pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
-    return (texts.join(repeats, "doc_id", "left").withColumn("_cut", cut("text", "starts"))
+    return (packed.join(repeats, "doc_id", "left").withColumn("_cut", cut("text", "starts"))
             .select("doc_id", "_cut.n_words", "_cut.n_removed", "_cut.kept"))
