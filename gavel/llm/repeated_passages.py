@@ -106,6 +106,24 @@ def _passages(docs: DataFrame, window: int) -> DataFrame:
     return docs.mapInArrow(cut, "anchor bigint, passage binary, doc_id bigint, begin int")
 
 
+def _split_crowded(passages: DataFrame, window: int, crowded: int, store: Workspace) -> DataFrame:
+    """Deal the passages of an anchor with more than ``crowded`` different ones by single windows.
+
+    A common phrase anchors windows that share nothing else. Each of these
+    gets its own hash as its anchor, so they spread over all shards.
+    """
+    busy = store.write(passages.select("anchor", F.xxhash64("passage")).distinct().groupBy("anchor").count()
+                       .where(F.col("count") > crowded).select("anchor", F.lit(True).alias("busy")), "crowded")
+    words = F.split(F.col("passage").cast("string"), " ")
+    single = F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.struct(
+        F.array_join(F.slice(words, i + 1, window), " ").cast("binary").alias("passage"), i.alias("i")))
+    whole = F.array(F.struct(F.col("passage"), F.lit(0).alias("i")))
+    return (passages.join(busy, "anchor", "left")
+            .select("anchor", "busy", "doc_id", "begin", F.explode(F.when(F.col("busy"), single).otherwise(whole)).alias("p"))
+            .select(F.when(F.col("busy"), F.xxhash64("p.passage")).otherwise(F.col("anchor")).alias("anchor"),
+                    "p.passage", "doc_id", (F.col("begin") + F.col("p.i")).alias("begin")))
+
+
 def _first_owners(passages: DataFrame, window: int, shard_words: int) -> DataFrame:
     """For each distinct passage, the smallest document that has each of its windows."""
     def search(shard: list[tuple[int, bytes, int]]) -> pa.RecordBatch:
@@ -155,7 +173,7 @@ def _first_owners(passages: DataFrame, window: int, shard_words: int) -> DataFra
 
 
 def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", text_col: str = "text",
-                    shard_words: int = 500_000, workspace: Workspace | None = None) -> DataFrame:
+                    shard_words: int = 500_000, crowded: int = 5000, workspace: Workspace | None = None) -> DataFrame:
     """Texts without the passages that a document with a smaller id already has.
 
     A word goes if it lies in a run of ``window`` words that also stands in a
@@ -169,6 +187,7 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     shared = _shared_anchors(texts, window).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     packed = texts.withColumn("text", compress("text"))
     passages = store.write(_passages(packed.join(shared, "doc_id").select("doc_id", "text", "shared"), window), "passages")
+    passages = _split_crowded(passages, window, crowded, store)
     owners = store.write(_first_owners(passages, window, shard_words).select(
         "anchor", F.xxhash64("passage").alias("passage_id"), "firsts"), "owners")
     # Within an anchor, a hash names a passage, so the join moves no text.

@@ -190,8 +190,8 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     for doc_id, found in split:
         gone = {j for i in range(len(found) - 12) if seen[tuple(found[i:i + 13])] < doc_id for j in range(i, i + 13)}
         want[doc_id] = (len(found), len(gone), b" ".join(w for j, w in enumerate(found) if j not in gone).decode())
-    for shard_words in (500_000, 50):
-        got = {r.doc_id: tuple(r)[1:] for r in remove_repeated(docs, shard_words=shard_words).collect()}
+    for shard_words, crowded in ((500_000, 5000), (50, 5000), (50, 1)):
+        got = {r.doc_id: tuple(r)[1:] for r in remove_repeated(docs, shard_words=shard_words, crowded=crowded).collect()}
         assert got == want
     assert sum(n for _, n, _ in want.values()) > 6000
     assert remove_repeated(empty).count() == 0
