@@ -61,14 +61,14 @@ def person_margins(order_headers: DataFrame, order_details: DataFrame, products:
     orders = orders.select("order_id", "customer_id",
                            F.trunc("order_date", "month").alias("month"))
     on_sale = products.where(F.col("sell_end_date").isNull()).select("product_id", "standard_cost")
-    lines = (dedupe_order_lines(order_details).select("order_id", "product_id", "unit_price")
-             .join(on_sale, "product_id")
-             .select("order_id", (F.col("unit_price") - F.col("standard_cost")).alias("m")))
+    # The orders cut the lines before repeats are removed, in the same partitions.
+    lines = (order_details.select("order_id", "order_detail_id", "product_id", "unit_price")
+             .join(orders, "order_id").dropDuplicates(["order_id", "order_detail_id"])
+             .join(on_sale, "product_id").withColumn("m", F.col("unit_price") - F.col("standard_cost")))
     persons = (customer_accounts.where(F.col("person_id").isNotNull())
                .select("customer_id", F.col("person_id").alias("entity_id")))
     keys = ["customer_id", "month"] if by_month else ["customer_id"]
-    per_customer = (lines.join(orders, "order_id")
-                    .groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("m").alias("margin")))
+    per_customer = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("lines"), F.sum("m").alias("margin"))
     return per_customer.join(persons, "customer_id")
 
 

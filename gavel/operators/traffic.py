@@ -52,22 +52,25 @@ def bid_volume_sliding(clean: DataFrame, length: str = "60 minutes",
 def bidder_sessions(clean: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions of each customer's bid calls, split by gaps longer than ``gap_minutes``.
 
-    Session starts are found with a per-customer ``lag``; a session id is the
-    running count of starts, and each session is then one grouped row.
+    Calls in one slot of ``gap_minutes`` always share a session, so they are
+    summed per slot first. Only slots are then ordered per customer, and their
+    number follows from the calendar, however many calls a customer makes.
     """
-    bids = calls_of(clean, "bid").select("customer_id", "ts", "product_id", "amount")
-    w = Window.partitionBy("customer_id").orderBy("ts")
-    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(w))
-    starts = bids.withColumn("_new", F.when(gap.isNull() | (gap > gap_minutes * 60_000_000), 1)
-                             .otherwise(0))
-    sessions = starts.withColumn("_sid", F.sum("_new").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    return (sessions.groupBy("customer_id", "_sid")
-            .agg(F.min("ts").alias("session_start"), F.max("ts").alias("_last"),
-                 F.count(F.lit(1)).alias("bid_calls"), F.countDistinct("product_id").alias("products"),
-                 F.count(F.when(F.col("amount").isNull(), 1)).alias("automatic_calls"))
-            .select("customer_id", "session_start",
-                    (F.col("_last") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),
-                    "bid_calls", "products", "automatic_calls"))
+    gap = gap_minutes * 60_000_000
+    at = F.unix_micros("ts")
+    per = (calls_of(clean, "bid")
+           .groupBy("customer_id", (at - F.pmod(at, F.lit(gap))).alias("_slot"), "product_id")
+           .agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"), F.count(F.lit(1)).alias("_calls"),
+                F.count(F.when(F.col("amount").isNull(), 1)).alias("_automatic")))
+    w = Window.partitionBy("customer_id").orderBy("_slot")
+    quiet = F.unix_micros("_first") - F.unix_micros(F.lag("_last").over(w))
+    slots = (per.groupBy("customer_id", "_slot").agg(F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+             .withColumn("_start", F.when(quiet.isNull() | (quiet > gap), F.col("_first")))
+             .select("customer_id", "_slot", F.max("_start").over(w).alias("session_start")))
+    return (per.join(slots, ["customer_id", "_slot"]).groupBy("customer_id", "session_start")
+            .agg((F.max("_last") + F.make_interval(mins=F.lit(gap_minutes))).alias("session_end"),
+                 F.sum("_calls").alias("bid_calls"), F.countDistinct("product_id").alias("products"),
+                 F.sum("_automatic").alias("automatic_calls")))
 
 
 def hot_products(clean: DataFrame, top: int = 10) -> DataFrame:
