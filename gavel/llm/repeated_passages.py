@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 from xxhash import xxh64_intdigest
@@ -24,6 +24,8 @@ from gavel.llm.fm_index import FMIndex
 from gavel.llm.staging import Workspace
 
 ANCHOR_WORDS = 5
+# Text that repeats a phrase has one anchor throughout; its stretches are cut after so many windows.
+LONGEST_STRETCH = 1000
 
 
 def anchors(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray]:
@@ -88,35 +90,49 @@ def compress(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 
 def _passages(docs: DataFrame, window: int) -> DataFrame:
-    """The stretches of each document (compressed) whose anchor is in its array ``shared``."""
+    """The stretches of each document (compressed) whose anchor is in its array ``shared``.
+
+    No passage has more than LONGEST_STRETCH windows, however long its stretch is.
+    """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decompress = zstandard.ZstdDecompressor().decompress
         for batch in batches:
-            rows: tuple[list, list, list, list] = ([], [], [], [])
+            rows: tuple[list, list, list, list, list] = ([], [], [], [], [])
             for doc_id, text, shared in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 words = decompress(text).split()
                 keys, begins = anchors(words, window)
                 for i in np.flatnonzero(np.isin(keys, shared)):
-                    a, b = int(begins[i]), int(begins[i + 1]) + window - 1
-                    for column, value in zip(rows, (keys[i], b" ".join(words[a:b]), doc_id, a), strict=True):
-                        column.append(value)
+                    for a in range(int(begins[i]), int(begins[i + 1]), LONGEST_STRETCH):
+                        b = min(a + LONGEST_STRETCH, int(begins[i + 1])) + window - 1
+                        row = (keys[i], b" ".join(words[a:b]), doc_id, a, b - a)
+                        for column, value in zip(rows, row, strict=True):
+                            column.append(value)
             yield pa.RecordBatch.from_arrays([pa.array(rows[0], pa.int64()), pa.array(rows[1], pa.binary()),
-                                              pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int32())],
-                                             names=["anchor", "passage", "doc_id", "begin"])
-    return docs.mapInArrow(cut, "anchor bigint, passage binary, doc_id bigint, begin int")
+                                              pa.array(rows[2], pa.int64()), pa.array(rows[3], pa.int32()),
+                                              pa.array(rows[4], pa.int32())],
+                                             names=["anchor", "passage", "doc_id", "begin", "n_words"])
+    return docs.mapInArrow(cut, "anchor bigint, passage binary, doc_id bigint, begin int, n_words int")
 
 
-def _split_crowded(passages: DataFrame, window: int, crowded: int, store: Workspace) -> DataFrame:
-    """Deal the passages of an anchor with more than ``crowded`` different ones by single windows.
+def _split_crowded(passages: DataFrame, window: int, crowded: int, shard_words: int, store: Workspace) -> DataFrame:
+    """Deal the passages of an anchor by single windows if they are too many or too long for one shard.
 
-    A common phrase anchors windows that share nothing else. Each of these
-    gets its own hash as its anchor, so they spread over all shards.
+    That is, if more than ``crowded`` are different or these have more than
+    ``shard_words`` words. A common phrase anchors windows that share nothing
+    else. Each of these gets its own hash as its anchor, so they spread over
+    all shards. Text that repeats a phrase has only a few different windows.
     """
-    busy = store.write(passages.select("anchor", F.xxhash64("passage")).distinct().groupBy("anchor").count()
-                       .where(F.col("count") > crowded).select("anchor", F.lit(True).alias("busy")), "crowded")
-    words = F.split(F.col("passage").cast("string"), " ")
-    single = F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.struct(
-        F.array_join(F.slice(words, i + 1, window), " ").cast("binary").alias("passage"), i.alias("i")))
+    busy = store.write(passages.select("anchor", F.xxhash64("passage"), "n_words").distinct().groupBy("anchor")
+                       .agg(F.count("*").alias("passages"), F.sum("n_words").alias("words"))
+                       .where((F.col("passages") > crowded) | (F.col("words") > shard_words))
+                       .select("anchor", F.lit(True).alias("busy")), "crowded")
+
+    def windows(words: Column) -> Column:
+        return F.transform(F.sequence(F.lit(0), F.size(words) - window), lambda i: F.struct(
+            F.array_join(F.slice(words, i + 1, window), " ").cast("binary").alias("passage"), i.alias("i")))
+
+    # As the element of an array, the words are split once a passage, not once a window.
+    single = F.transform(F.array(F.split(F.col("passage").cast("string"), " ")), windows)[0]
     whole = F.array(F.struct(F.col("passage"), F.lit(0).alias("i")))
     return (passages.join(busy, "anchor", "left")
             .select("anchor", "busy", "doc_id", "begin", F.explode(F.when(F.col("busy"), single).otherwise(whole)).alias("p"))
@@ -187,7 +203,7 @@ def remove_repeated(docs: DataFrame, window: int = 13, id_col: str = "doc_id", t
     shared = _shared_anchors(texts, window).groupBy("doc_id").agg(F.collect_list("anchor").alias("shared"))
     packed = texts.withColumn("text", compress("text"))
     passages = store.write(_passages(packed.join(shared, "doc_id").select("doc_id", "text", "shared"), window), "passages")
-    passages = _split_crowded(passages, window, crowded, store)
+    passages = _split_crowded(passages, window, crowded, shard_words, store)
     owners = store.write(_first_owners(passages, window, shard_words).select(
         "anchor", F.xxhash64("passage").alias("passage_id"), "firsts"), "owners")
     # Within an anchor, a hash names a passage, so the join moves no text.

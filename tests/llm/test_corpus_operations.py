@@ -17,7 +17,7 @@ from gavel.llm.order_minhash import compare_edited
 from gavel.llm.packing import pack_documents, plan_packs
 from gavel.llm.perspectives import rotate_perspectives
 from gavel.llm.quality import score_quality
-from gavel.llm.repeated_passages import remove_repeated
+from gavel.llm.repeated_passages import _passages, _split_crowded, anchors, compress, remove_repeated
 from gavel.llm.secrets import find_secrets, list_spans, redact
 from gavel.llm.simhash import link_fingerprints, near_duplicates
 from gavel.llm.staging import Workspace
@@ -197,6 +197,20 @@ def test_repeated_passages_match_brute_force(docs, rows, empty):
     assert remove_repeated(empty).count() == 0
 
 
+def test_repetitive_texts_do_not_meet_in_one_shard(spark):
+    phrase = "to be or not to be that is".split()
+    texts = [" ".join((phrase * 400)[:n]) for n in range(1100, 3100, 50)]
+    shared = [int(a) for a in anchors(texts[0].encode().split(), 13)[0]]
+    docs = spark.createDataFrame([(i, t, shared) for i, t in enumerate(texts)], "doc_id bigint, text string, shared array<bigint>")
+    passages = _passages(docs.withColumn("text", compress(F.col("text").cast("binary"))), 13)
+    dealt = _split_crowded(passages, 13, 5000, 2000, Workspace(spark)).select("anchor", F.col("passage").cast("string")).distinct()
+    sizes = dealt.groupBy("anchor").agg(F.sum(F.size(F.split("passage", " "))).alias("words"))
+    assert sizes.agg(F.max("words")).first()[0] <= 2000
+    got = {r.doc_id: r.n_removed for r in remove_repeated(docs, shard_words=2000).collect()}
+    # Every window of the phrase stands in the first text already.
+    assert got == {i: len(t.split()) if i else 0 for i, t in enumerate(texts)}
+
+
 def test_benchmark_passages_match_brute_force(spark, docs, rows, empty):
     plain = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
