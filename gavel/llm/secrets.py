@@ -22,6 +22,20 @@ PATTERNS = {
 # Long strings of letters with digits among them: secrets only if few own them.
 LOOSE = {"owned": (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}", 0, 20)}
 
+# Parts of a loose match that are words, numbers, both joined, or measures such as 800x600.
+PLAIN_PART = (r"(?<![A-Za-z0-9])(?:(?:[A-Z]?[a-z]+|[A-Z]+)[0-9]*|[0-9]+(?:[A-Z]?[a-z]+|[A-Z]+)?|[0-9]+x[0-9]+)"
+              r"(?![A-Za-z0-9])")
+# Where letters and digits meet, or a capital follows a small letter without beginning a word.
+SWITCH = r"[A-Za-z](?=[0-9])|[0-9](?=[A-Za-z])|[a-z](?=[A-Z](?![a-z]{2}))"
+
+
+def _looks_random(value: Column) -> Column:
+    """Whether enough of ``value`` is a mix of characters, unlike the words of a path or a hyphenated term."""
+    rest = F.regexp_replace(F.regexp_replace(value, PLAIN_PART, ""), "[+/_-]", "")
+    switches = F.regexp_count(rest, F.lit(SWITCH))
+    return (((F.length(rest) >= 16) | (2 * F.length(rest) >= F.length(value)))
+            & (switches >= 4) & (7 * switches >= F.length(rest)))
+
 
 def _matches(text: Column, pattern: str, group: int) -> Column:
     """The gap before each match, the match and its value, in the order of the text."""
@@ -42,8 +56,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     document. The second has one line per span: row, doc_id, kind, start, end
     (code points, end exclusive), value, owners and repositories that have
     the value, and ``widely_copied``, true from ``copied_owners`` owners. A
-    span of kind ``owned`` is kept only if it is not widely copied and does
-    not lie in another span.
+    span of kind ``owned`` is kept only if it looks random, is not widely
+    copied and does not lie in another span.
 
     Null texts have no spans. A null owner or repository counts as one of its
     own. Rows that repeat an id are searched each on its own.
@@ -66,7 +80,8 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         found = part if found is None else found.unionByName(part)
     end = F.sum(F.col("m.gap") + F.col("m.size")).over(place)
     found = (found.withColumn("end", end).withColumn("start", F.col("end") - F.col("m.size"))
-             .withColumn("value", F.col("m.value")).where(F.length("value") >= F.col("least")).drop("i", "m", "least"))
+             .withColumn("value", F.col("m.value")).where(F.length("value") >= F.col("least")).drop("i", "m", "least")
+             .where((F.col("kind") != "owned") | _looks_random(F.col("value"))))
 
     # Two counts one after the other, so that a value in a third of all documents is summed before it moves.
     owned = (found.groupBy(F.sha2("value", 256).alias("value_hash"), "owner", "repository").agg(F.lit(1).alias("one"))

@@ -254,6 +254,18 @@ def test_secrets_by_ownership(spark, empty):
     assert list_spans(*find_secrets(empty)).count() == 0
 
 
+def test_paths_and_hyphenated_words_are_no_secrets(spark):
+    # Addresses and credentials made up for this test.
+    plain = ["https://example.com/news/2021/05/long-title-of-a-story", "covid-19-related-deaths", "state-of-the-art-21st-century",
+             "http://example.org/wp-content/uploads/2019/07/IMG_20190704_123456-1024x768.jpg", "backup-20210105T103000Z",
+             "example.com/article/us-usa-election-idUSKBN27E1VX", "covid19vaccinationprogramme"]
+    secret = ["ghp_16C7e42F292c6912E7710c838347Ae178B4a", "k3jd8fk2lq7mz09xw4ht", "9fQ/x2Lr+7TbWc81/ZpAe5Hn3+kVuY60sJdGm4oR",
+              "3f2b8c1e-9d47-4a6b-8e05-7c1d2f9a4b36"]
+    docs = spark.createDataFrame([(i, f"see {t} there", "a") for i, t in enumerate(plain + secret)],
+                                 "doc_id bigint, text string, source string")
+    assert sorted(r.value for r in find_secrets(docs)[1].collect()) == sorted(secret)
+
+
 def test_languages_of_held_out_texts(spark):
     rng = random.Random(2)
     parts = {"aa": ["the", "and", "ing", "er", "th"], "bb": ["sch", "ung", "ein", "keit", "zu"], "cc": ["eau", "que", "oi", "tre", "le"]}
