@@ -20,6 +20,11 @@ from gavel.llm.staging import Workspace
 from gavel.llm.tokens import tokenizer_path
 
 
+def number_rows(docs: DataFrame, store: Workspace) -> DataFrame:
+    """Write the documents with a key ``_row`` for each row, as ids may be null or repeat."""
+    return store.write(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality model rejects."""
     labels = read(spark, folder, "labels").where(~held_out())
@@ -28,10 +33,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep one row of each group of near copies: the one with the smallest id, without an id only if none has one."""
     prepare(spark)
-    copies = near_duplicates(docs, shingle=3, max_bits=3).where("doc_id <> component_id").select("doc_id")
-    return docs.join(Workspace(spark).write(copies, "copies"), "doc_id", "left_anti")
+    store = Workspace(spark)
+    rows = number_rows(docs, store)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.col("_row"))
+    groups = near_duplicates(rows.select(rank.alias("rank"), "text"), shingle=3, max_bits=3, id_col="rank", workspace=store)
+    copies = groups.where("doc_id._row <> component_id._row").select("doc_id._row")
+    return rows.join(store.write(copies, "copies"), "_row", "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,10 +52,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace the secrets in each text by a mark and count its characters anew."""
     prepare(spark)
-    rows, spans = find_secrets(docs)
-    cuts = list_spans(rows, spans).where(F.size("spans") > 0).select("doc_id", F.col("spans").alias("_cuts"))
+    store = Workspace(spark)
+    numbered = number_rows(docs, store)
+    rows, spans = find_secrets(numbered, id_col="_row", workspace=store)
+    cuts = (list_spans(rows, spans).where(F.size("spans") > 0)
+            .select(F.col("doc_id").alias("_row"), F.col("spans").alias("_cuts")))
     hidden = F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(redact(F.col("text"), F.col("_cuts")))
-    return (docs.join(Workspace(spark).write(cuts, "cuts"), "doc_id", "left").withColumn("text", hidden)
+    return (numbered.join(store.write(cuts, "cuts"), "_row", "left").withColumn("text", hidden)
             .withColumn("n_chars", F.when(F.col("_cuts").isNull(), F.col("n_chars"))
                         .otherwise(F.length("text").cast("bigint")))
             .select(*docs.columns))
