@@ -42,7 +42,6 @@ class TextEncoder:
 
     def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.model = self.tokenizer.model
         self.letters = _byte_letters()
         self.remembered = remembered

@@ -60,7 +60,6 @@ def empty(spark):
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(tokenizer_path())
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
