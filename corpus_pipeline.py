@@ -44,8 +44,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    found = find_benchmark(docs, read(spark, folder, "benchmark"), out="_hits")
+    """Drop documents that hold ten words in a row of a benchmark item.
+
+    Shorter items, such as an answer of one word, also stand in clean
+    documents and drop none.
+    """
+    found = find_benchmark(docs, read(spark, folder, "benchmark"), out="_hits", short_items=False)
     return found.where("_hits.n_hit = 0").drop("_hits")
 
 

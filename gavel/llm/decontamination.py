@@ -55,12 +55,14 @@ class WindowSearch:
             end += step
 
 
-def searches(items: list[tuple[str, str]], window: int) -> list[WindowSearch]:
-    """A search for each length of pattern: the window, and items shorter than it."""
+def searches(items: list[tuple[str, str]], window: int, short_items: bool = True) -> list[WindowSearch]:
+    """A search for each length of pattern: the window and, with ``short_items``, items shorter than it."""
     patterns: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(lambda: defaultdict(set))
     for item, text in items:
         words = split_words(text)
         length = min(window, len(words))
+        if length < window and not short_items:
+            continue
         for i in range(len(words) - length + 1 if words else 0):
             patterns[length][tuple(words[i:i + length])].add(item)
     return [WindowSearch(dict(found), length) for length, found in sorted(patterns.items())]
@@ -78,13 +80,14 @@ def merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 
 def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text_col: str = "text",
                    item_col: str = "item_id", item_text_col: str = "text", out: str = "benchmark_hits",
-                   block_chars: int = 4_000_000, workspace: Workspace | None = None) -> DataFrame:
+                   block_chars: int = 4_000_000, workspace: Workspace | None = None,
+                   short_items: bool = True) -> DataFrame:
     """Add the struct ``out`` to every document: n_words, n_hit, items and spans.
 
     ``items`` are the ids (as text) with an occurring window; ``spans`` are
     the merged ranges of document words inside any occurrence. An item of
-    fewer words than ``window`` is one pattern; an item without words has
-    none. Null texts have no words. A column named like ``out`` is replaced.
+    fewer words than ``window`` is one pattern, or none unless
+    ``short_items``; an item without words has none. Null texts have no words. A column named like ``out`` is replaced.
 
     Patterns go to the tasks in blocks of about ``block_chars`` characters,
     each searched in a pass of its own, so the benchmark may have any size.
@@ -98,16 +101,16 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, window: int = 10, text
     for block in range(blocks):
         part = texts.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         items = [(r["item"] or "", r["text"]) for r in part.collect()]
-        found = found.withColumn(out, _searcher(items, window)(F.col(text_col), F.col(out)))
+        found = found.withColumn(out, _searcher(items, window, short_items)(F.col(text_col), F.col(out)))
         if store:
             found = store.write(found, "searched")
     return found
 
 
-def _searcher(items: list[tuple[str, str]], window: int):
+def _searcher(items: list[tuple[str, str]], window: int, short_items: bool):
     @F.pandas_udf(HITS)
     def search(batches: Iterator[tuple[pd.Series, pd.DataFrame]]) -> Iterator[pd.DataFrame]:
-        tables = searches(items, window)
+        tables = searches(items, window, short_items)
         for texts, earlier in batches:
             rows = []
             for text, old_items, old_spans in zip(texts, earlier["items"], earlier["spans"], strict=True):
