@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gavel.llm.decontamination import find_benchmark
+from gavel.llm.infilling import digest, fill_in_middle, restore
 from gavel.llm.language import language_samples, predict_language
 from gavel.llm.order_minhash import compare_edited
 from gavel.llm.packing import pack_documents
@@ -17,6 +18,7 @@ from gavel.llm.perspectives import rotate_perspectives
 from gavel.llm.quality import score_quality
 from gavel.llm.repeated_passages import remove_repeated
 from gavel.llm.secrets import PATTERNS, find_secrets, list_spans
+from gavel.llm.shared_chunks import decode_ids, encode_texts
 from gavel.llm.simhash import near_duplicates
 from gavel.llm.staging import Workspace
 from gavel.llm.token_files import read_token_files, write_token_files
@@ -137,3 +139,19 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Remove passages of 13 words and more that an earlier document already has."""
     return remove_repeated(read(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def encode_and_decode(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document, text that many share only once, and decode the ids again."""
+    coded = encode_texts(read(spark, folder, "documents").select("doc_id", "text"), tokenizer_path())
+    return coded.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(decode_ids(F.col("ids"), tokenizer_path()), 256).alias("decoded_sha256"))
+
+
+def make_infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Turn half of the documents into fill-in-the-middle examples, and rebuild every text from the result."""
+    made = fill_in_middle(read(spark, folder, "documents").select("doc_id", "text"))
+    example, form = F.col("infilling.example"), F.col("infilling.form")
+    return made.select("doc_id", "infilling.n", form.alias("form"), example["prefix_chars"].alias("prefix_chars"),
+                       example["middle_chars"].alias("middle_chars"), digest(example["frames"]).alias("output_sha256"),
+                       digest(restore(example["frames"], form)).alias("restored_sha256"))

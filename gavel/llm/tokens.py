@@ -30,7 +30,7 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The printable character by which a byte-level BPE file writes each byte."""
     plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
     rest = sorted(set(range(256)) - set(plain))
@@ -43,7 +43,7 @@ class TextEncoder:
     def __init__(self, path: str, remembered: int = 250_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.letters = _byte_letters()
+        self.letters = byte_letters()
         self.remembered = remembered
         self.known: dict[str, bytes] = {}
 
