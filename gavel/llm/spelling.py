@@ -61,7 +61,9 @@ def count_words(docs: DataFrame, text_col: str = "text", min_length: int = 6, mi
 
 def powers(length: int) -> np.ndarray:
     """The weight of each letter of a word in its hash, which is their weighted sum."""
-    return np.multiply.accumulate(np.concatenate(([1], np.full(length - 1, BASE))).astype(np.uint64))[::-1]
+    factors = np.full(length, BASE, dtype=np.uint64)
+    factors[0] = 1
+    return np.multiply.accumulate(factors)[::-1]
 
 
 def probes(hashes: np.ndarray, blocks: int) -> tuple[np.ndarray, np.ndarray]:

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from gavel.llm.spelling import group_spellings, near_words
+from gavel.llm.spelling import ALPHABET, WordFilters, by_length, group_spellings, likely_edits, near_words
 from gavel.llm.staging import Workspace
 
 SCHEMA = "n bigint, text string, word string, form int"
@@ -63,5 +63,17 @@ def test_filters_that_are_too_small_change_nothing(spark, texts):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_filters_let_few_others_through(spark):
+    rng = random.Random(4)
+    words = sorted({"".join(rng.choices("abcdefgh", k=rng.randint(6, 8))) for _ in range(5000)})
+    sizes = WordFilters({n: sum(len(w) == n for w in words) for n in (6, 7, 8)}, 40, 1 << 20)
+    filters = sizes.build(spark.createDataFrame([(w,) for w in words], "word string"))
+    vocabulary = set(words)
+    edits = [e for _, letters in by_length(words) for _, found in likely_edits(letters, filters, sizes) for e in found]
+    known = len([e for e in edits if e in vocabulary])
+    tried = sum((ALPHABET > ord(letter)).sum() for word in words for letter in word)
+    assert 0 < known <= len(edits) < known + 0.001 * tried
+
+
 def test_an_empty_table_has_no_words(spark):
     assert group_spellings(spark.createDataFrame([], SCHEMA)).count() == 0
