@@ -31,11 +31,11 @@ LAST_WORD_START = re.compile(r"(?s:.*)(?<=\S)(?=[ \t-\r])")
 
 
 class Chunk(NamedTuple):
-    """An encoded chunk: the ids between its first and last word start, and the bytes outside these."""
+    """An encoded chunk: the places of its first and last word start, and the ids of the text between these."""
 
-    head: bytes
+    first: int
+    last: int
     ids: bytes
-    tail: bytes
 
 
 def cut_points(data: np.ndarray, chunk_bytes: int) -> np.ndarray:
@@ -108,16 +108,19 @@ def shared_chunks(docs: DataFrame, tokenizer: str, text_col: str, chunk_bytes: i
                 if first and last.end() > first.end():
                     kept.append(chunk)
                     bodies.append(text[first.end():last.end()])
-                    edges.append((text[:first.end()].encode(), text[last.end():].encode()))
+                    edges.append((len(text[:first.end()].encode()), len(text[:last.end()].encode())))
             flat, offsets = encoder(tokenizer).encode(pa.array(bodies, pa.string()))
             ids = [flat[a:b].astype("<u4").tobytes() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([pa.array(column, pa.binary()) for column in (
-                kept, [head for head, _ in edges], ids, [tail for _, tail in edges])], names=["bytes", "head", "ids", "tail"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(kept, pa.binary()), pa.array([a for a, _ in edges], pa.int32()),
+                 pa.array([b for _, b in edges], pa.int32()), pa.array(ids, pa.binary())],
+                names=["bytes", "first", "last", "ids"])
 
     picked = texts.mapInArrow(pick, "chunk bigint, bytes binary").dropDuplicates(["chunk"]).select("bytes")
-    encoded = picked.mapInArrow(encode, "bytes binary, head binary, ids binary, tail binary").collect()
+    encoded = picked.mapInArrow(encode, "bytes binary, first int, last int, ids binary").toLocalIterator()
+    shared = {bytes(r["bytes"]): Chunk(r["first"], r["last"], bytes(r["ids"])) for r in encoded}
     wanted.unpersist()
-    return {bytes(r["bytes"]): Chunk(bytes(r["head"]), bytes(r["ids"]), bytes(r["tail"])) for r in encoded}
+    return shared
 
 
 def join_chunks(chunks: list[bytes], shared: dict[bytes, Chunk]) -> tuple[list[bytes], list[bytes]]:
@@ -128,15 +131,15 @@ def join_chunks(chunks: list[bytes], shared: dict[bytes, Chunk]) -> tuple[list[b
         if found is None:
             open_text.append(chunk)
         else:
-            stretches.append(b"".join((*open_text, found.head)))
+            stretches.append(b"".join((*open_text, chunk[:found.first])))
             known.append(found.ids)
-            open_text = [found.tail]
+            open_text = [chunk[found.last:]]
     stretches.append(b"".join(open_text))
     return stretches, known
 
 
 def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", out: str = "ids",
-                 chunk_bytes: int = 256, max_shared: int = 100_000) -> DataFrame:
+                 chunk_bytes: int = 256, max_shared: int = 30_000) -> DataFrame:
     """Add the column ``out``: the token ids of each text as little-endian unsigned 32-bit integers.
 
     The ids are those that the tokenizers library gives for the whole text
