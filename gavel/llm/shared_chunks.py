@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
-from gavel.llm.tokens import byte_letters, encoder, spread
+from gavel.llm.tokens import byte_letters, encoder
 
 WINDOW = 32
 MIN_CHUNK = 64
 # White space ends every token before it, unless that ends in white space too.
 WORD_START = re.compile(r"(?<=\S)(?=[ \t-\r])")
+# Texts encoded at a time, as the encoder needs many times their size.
+TEXTS_AT_ONCE = 500
 LAST_WORD_START = re.compile(r"(?s:.*)(?<=\S)(?=[ \t-\r])")
 
 
@@ -152,49 +154,49 @@ def encode_texts(docs: DataFrame, tokenizer: str, text_col: str = "text", out: s
     shared = docs.sparkSession.sparkContext.broadcast(
         shared_chunks(docs, tokenizer, text_col, chunk_bytes, max_shared))
 
+    def encode_some(texts: pa.Array) -> list[bytes]:
+        stretches: list[bytes] = []
+        between: list[list[bytes]] = []
+        for chunks in chunks_of(texts, chunk_bytes):
+            found, known = join_chunks(chunks, shared.value)
+            stretches += found
+            between.append(known)
+        flat, offsets = encoder(tokenizer).encode(pa.array(stretches, pa.large_binary()).cast(pa.large_string()))
+        view, places = memoryview(flat.astype("<u4").tobytes()), (4 * offsets).tolist()
+        rows, at = [], 0
+        for known in between:
+            parts = [view[places[at]:places[at + 1]]]
+            for i, ids in enumerate(known, at + 1):
+                parts += ids, view[places[i]:places[i + 1]]
+            rows.append(b"".join(parts))
+            at += 1 + len(known)
+        return rows
+
     @F.arrow_udf("binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            stretches: list[bytes] = []
-            between: list[list[bytes]] = []
-            for chunks in chunks_of(texts, chunk_bytes):
-                found, known = join_chunks(chunks, shared.value)
-                stretches += found
-                between.append(known)
-            flat, offsets = encoder(tokenizer).encode(pa.array(stretches, pa.large_binary()).cast(pa.large_string()))
-            view, places = memoryview(flat.astype("<u4").tobytes()), (4 * offsets).tolist()
-            rows, at = [], 0
-            for known in between:
-                parts = [view[places[at]:places[at + 1]]]
-                for i, ids in enumerate(known, at + 1):
-                    parts += ids, view[places[i]:places[i + 1]]
-                rows.append(b"".join(parts))
-                at += 1 + len(known)
-            yield pa.array(rows, pa.binary())
+            parts = (encode_some(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE))
+            yield pa.array([ids for part in parts for ids in part], pa.binary())
 
     return docs.withColumn(out, encode(F.col(text_col)))
 
 
 @lru_cache(maxsize=2)
-def token_bytes(path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all tokens in order of their ids, and their sizes."""
+def token_bytes(path: str) -> np.ndarray:
+    """The bytes of all tokens, in order of their ids."""
     tokenizer = Tokenizer.from_file(path)
     spelled = {letter: byte for byte, letter in byte_letters().items()}
     tokens = [tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size())]
-    coded = [t.translate(spelled).encode("latin-1") for t in tokens]
-    return np.frombuffer(b"".join(coded), dtype=np.uint8), np.fromiter(map(len, coded), dtype=np.int64, count=len(coded))
+    return np.array([t.translate(spelled).encode("latin-1") for t in tokens], dtype=object)
 
 
 def decode_ids(ids: Column, tokenizer: str) -> Column:
     """The text of a column of token ids, special tokens included. Null ids give an empty text."""
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        values, sizes = token_bytes(tokenizer)
+        tokens = token_bytes(tokenizer)
         for batch in batches:
-            rows = [row.as_buffer() if row.is_valid else b"" for row in batch]
-            ends = np.cumsum([0, *(len(r) // 4 for r in rows)])
-            flat, offsets = spread(values, sizes, np.frombuffer(b"".join(rows), dtype="<u4"))
-            text, ends = flat.tobytes(), offsets[ends].tolist()
-            yield pa.array([text[a:b].decode(errors="replace") for a, b in zip(ends[:-1], ends[1:], strict=True)], pa.string())
+            rows = (np.frombuffer(row.as_buffer(), dtype="<u4") if row.is_valid else () for row in batch)
+            yield pa.array([b"".join(tokens[row]).decode(errors="replace") if len(row) else "" for row in rows], pa.string())
 
     return decode(ids)
