@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 from gavel.session import materialize
 
 
-def _ranged(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
+def in_ranges(df: DataFrame, order_cols: list[str], partitions: int | None = None,
+              range_col: str = "_range") -> DataFrame:
+    """Cut rows into even ranges of the order key, numbered in ``range_col``, and store them."""
     spark = df.sparkSession
     n = partitions or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     # The range id is fixed by materialising once, so every later read sees
     # the same ranges even if adaptive execution coalesces partitions.
     return materialize(df.repartitionByRange(n, *order_cols)
-                       .withColumn("_range", F.spark_partition_id()))
+                       .withColumn(range_col, F.spark_partition_id()))
 
 
 def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, after: int = 0,
@@ -31,7 +33,7 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, after: in
     The order key must be unique. Ids do not depend on how the input is
     partitioned or ordered.
     """
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = in_ranges(df, order_cols, partitions)
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     prefix = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_n").over(prefix), F.lit(0)).alias("_off"))
@@ -46,7 +48,7 @@ def number_in_order(df: DataFrame, order_cols: list[str], id_col: str, after: in
 def running_max_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = max of ``value_col`` over all rows strictly earlier in order."""
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = in_ranges(df, order_cols, partitions)
     tops = ranged.groupBy("_range").agg(F.max(value_col).alias("_top"))
     prefix = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = tops.select("_range", F.max("_top").over(prefix).alias("_carry"))
@@ -88,7 +90,7 @@ def first_after(queries: DataFrame, at_col: str, events: DataFrame, event_col: s
 def running_sum_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly earlier in order (0 first)."""
-    ranged = _ranged(df, order_cols, partitions)
+    ranged = in_ranges(df, order_cols, partitions)
     totals = ranged.groupBy("_range").agg(F.sum(value_col).alias("_tot"))
     prefix = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select("_range", F.coalesce(F.sum("_tot").over(prefix), F.lit(0)).alias("_carry"))

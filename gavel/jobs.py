@@ -19,6 +19,35 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
     return Tables(spark, folder)
 
 
+def _scratch_root(spark: SparkSession, folder: str, purpose: str, follow_content: bool = True) -> str:
+    """A per-input folder under the cluster's shared checkpoint folder.
+
+    Results of the tables as they are start afresh when these change
+    (``follow_content``); jobs that go on from their own earlier state find it
+    by the path of their input.
+    """
+    import hashlib
+
+    from gavel.session import checkpoint_dir
+    from gavel.plans.state import list_files
+    content = "\n".join([folder.rstrip("/"), *(list_files(spark, folder) if follow_content else [])])
+    base = checkpoint_dir(spark)
+    if not base:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"{purpose} needs a shared folder: set spark.checkpoint.dir "
+                             "or pass one explicitly")
+        import tempfile
+        # Local mode runs on one machine, so a private folder is shared by all tasks.
+        base = tempfile.mkdtemp(prefix="gavel-")
+    return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(content.encode()).hexdigest()[:12]}"
+
+
+def _published(spark: SparkSession, folder: str, purpose: str, names: tuple[str, ...], make) -> dict[str, DataFrame]:
+    """The tables of a job's version for this input, written by its first run and read by all later ones."""
+    from gavel.plans.state import publish
+    return publish(spark, f"{_scratch_root(spark, folder, purpose)}/v1", names, make)
+
+
 def _sales_args(t: Tables) -> tuple:
     return (t.order_headers, t.order_details, t.products, t.customer_accounts,
             t.entity_addresses, t.addresses, t.state_provinces)
@@ -114,7 +143,17 @@ def basket_pairs(spark: SparkSession, folder: str, min_orders: int = 5) -> DataF
 
 
 def dedupe_order_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return _dedupe_lines(_tables(spark, folder).order_details)
+    """The clean order-line table, written once and read back."""
+    return _published(spark, folder, "order-lines", ("order_lines",), lambda: {
+        "order_lines": _dedupe_lines(_tables(spark, folder).order_details)})["order_lines"]
+
+
+def build_sales_facts(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines joined to their order, customer and product; lines without these go to a quarantine table."""
+    from gavel.sources.orders import sales_facts, split_facts
+    t = _tables(spark, folder)
+    return _published(spark, folder, "sales-facts", ("facts",), lambda: split_facts(
+        sales_facts(t.order_headers, t.order_details, t.customer_accounts, t.products)))["facts"]
 
 
 # ------------------------------------------------------------- call log ingest
@@ -129,15 +168,21 @@ def _rules(t: Tables):
     return load_rules(t.threshold)
 
 
+def _ingested(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from gavel.sources.commands import quarantine_commands as _quarantine
+    t = _tables(spark, folder)
+    return _published(spark, folder, "call-log", ("clean", "quarantine"), lambda: {
+        "clean": _clean(t), "quarantine": _quarantine(t.commands)})
+
+
 def ingest_commands(spark: SparkSession, folder: str) -> DataFrame:
-    """The well-formed calls, each once, with normalised kind."""
-    return _clean(_tables(spark, folder))
+    """The well-formed calls, each once, with normalised kind, written beside the rejected ones."""
+    return _ingested(spark, folder)["clean"]
 
 
 def quarantine_commands(spark: SparkSession, folder: str) -> DataFrame:
     """Every call that ingest rejects, once, with the reason."""
-    from gavel.sources.commands import quarantine_commands as _quarantine
-    return _quarantine(_tables(spark, folder).commands)
+    return _ingested(spark, folder)["quarantine"]
 
 
 def write_ingested_commands(spark: SparkSession, folder: str, out_folder: str) -> tuple[str, str]:
@@ -207,9 +252,31 @@ def listing_price_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def admit_listings(spark: SparkSession, folder: str) -> DataFrame:
-    from gavel.operators.listing import admit_listings as _admit
+    """Verdicts of all listing calls; the auctions table with the accepted ones is published beside them."""
+    from gavel.operators.listing import admit_listings as _admit, apply_listings
+    from gavel.session import materialize
+    t = _tables(spark, folder)
+
+    def admit() -> dict[str, DataFrame]:
+        admitted = materialize(_admit(_adds(t), t.auctions, t.products, t.inventory, _rules(t)))
+        return {"verdicts": admitted, "auctions": apply_listings(t.auctions, admitted)}
+
+    return _published(spark, folder, "admitted-listings", ("verdicts",), admit)["verdicts"]
+
+
+def list_all_eligible_products(spark: SparkSession, folder: str, as_of: str = "2023-11-20 00:00:00") -> DataFrame:
+    """Open an auction for every eligible product without one; publish the auctions table with them."""
+    from gavel.plans.update import list_all_eligible
+    from gavel.session import materialize
     t = _tables(spark, folder)
-    return _admit(_adds(t), t.auctions, t.products, t.inventory, _rules(t))
+
+    def open_all() -> dict[str, DataFrame]:
+        stored = t.auctions.dropDuplicates(["auction_id"])
+        opened = materialize(list_all_eligible(stored, t.products, t.inventory, _rules(t), _instant(as_of)))
+        return {"opened": opened, "auctions": stored.unionByName(opened)}
+
+    purpose = f"listed-{as_of}".replace(" ", "-").replace(":", "")
+    return _published(spark, folder, purpose, ("opened",), open_all)["opened"].drop("end_date", "winner_bid")
 
 
 # ----------------------------------------------------------------- bidding
@@ -244,9 +311,11 @@ def cap_reached_auctions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def append_bids_with_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """The bids table with the accepted bids appended, published as a new version."""
     from gavel.operators.settlement import append_bids_with_ids as _append
     t = _tables(spark, folder)
-    return _append(t.bids, adjudicate_bids(spark, folder), _bid_calls(t))
+    return _published(spark, folder, "appended-bids", ("bids",), lambda: {
+        "bids": _append(t.bids, adjudicate_bids(spark, folder), _bid_calls(t))})["bids"]
 
 
 # -------------------------------------------------------------- settlement
@@ -263,15 +332,42 @@ def _instant(text: str):
 
 def close_expired_auctions(spark: SparkSession, folder: str,
                            as_of: str = "2023-11-24 00:00:00") -> DataFrame:
+    """The auctions table after a sweep at ``as_of``, published as a new version."""
     from gavel.operators.settlement import close_expired_auctions as _close
     t = _tables(spark, folder)
-    return _close(t.auctions, t.bids, _instant(as_of))
+    purpose = f"closed-{as_of}".replace(" ", "-").replace(":", "")
+    return _published(spark, folder, purpose, ("auctions",), lambda: {
+        "auctions": _close(t.auctions, t.bids, _instant(as_of))})["auctions"]
+
+
+def apply_calls_to_stored_state(spark: SparkSession, folder: str, since: str = "2023-11-20 00:00:00",
+                                root: str | None = None) -> DataFrame:
+    """Every auction, with its bids, after all calls since the stored state was taken.
+
+    Auctions and bids are published together as one version under ``root``;
+    the stored tables stay as they are.
+    """
+    from gavel.plans.state import publish
+    from gavel.plans.update import apply_calls, with_bid_totals
+    t = _tables(spark, folder)
+    version = f"since-{since}".replace(" ", "-").replace(":", "")
+    tables = publish(spark, f"{root or _scratch_root(spark, folder, 'applied-calls')}/{version}", ("auctions", "bids"),
+                     lambda: apply_calls(_clean(t), t.auctions, t.bids, t.products, t.inventory, t.customer_accounts,
+                                         _rules(t), _instant(since)))
+    return with_bid_totals(tables["auctions"], tables["bids"])
 
 
 def cancel_auctions(spark: SparkSession, folder: str) -> DataFrame:
-    from gavel.operators.settlement import cancel_auctions as _cancel
+    """Verdicts of all cancel calls; the auctions table after them is published beside."""
+    from gavel.operators.settlement import apply_cancels, cancel_auctions as _cancel
+    from gavel.session import materialize
     t = _tables(spark, folder)
-    return _cancel(_clean(t, "cancel"), t.auctions)
+
+    def cancel() -> dict[str, DataFrame]:
+        judged = materialize(_cancel(_clean(t, "cancel"), t.auctions))
+        return {"verdicts": judged, "auctions": apply_cancels(t.auctions, judged)}
+
+    return _published(spark, folder, "cancelled-auctions", ("verdicts",), cancel)["verdicts"]
 
 
 # ----------------------------------------------------------------- history
@@ -416,59 +512,73 @@ def approx_heavy_bidders(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------------ replay
 
-def _replay(t: Tables, accept_first_explicit: bool = False):
+def _replay(spark: SparkSession, folder: str, accept_first_explicit: bool = False) -> dict[str, DataFrame]:
+    """The replay of the whole call log, stored by the first report that needs it: verdicts, auctions, bids, intervals."""
     from gavel.plans.replay import replay
-    return replay(_clean(t), t.products, t.inventory, t.customer_accounts, _rules(t),
-                  accept_first_explicit=accept_first_explicit)
+    t = _tables(spark, folder)
+
+    def run() -> dict[str, DataFrame]:
+        result = replay(_clean(t), t.products, t.inventory, t.customer_accounts, _rules(t),
+                        accept_first_explicit=accept_first_explicit)
+        return {"verdicts": result.verdicts, "auctions": result.auctions, "bids": result.bids,
+                "intervals": result.intervals}
+
+    purpose = "replay-first-explicit" if accept_first_explicit else "replay"
+    return _published(spark, folder, purpose, ("verdicts", "auctions", "bids", "intervals"), run)
 
 
 def replay_campaign_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Every listing, bid and cancel call of the log judged as the live service would."""
-    return _replay(_tables(spark, folder)).verdicts
+    return _replay(spark, folder)["verdicts"]
 
 
 def replay_campaign_auctions(spark: SparkSession, folder: str) -> DataFrame:
     """The auctions table the replay leaves after its last call."""
-    return _replay(_tables(spark, folder)).auctions
+    return _replay(spark, folder)["auctions"]
 
 
 def replay_campaign_bids(spark: SparkSession, folder: str) -> DataFrame:
     """The bids table the replay leaves, with the call that placed each bid."""
-    return _replay(_tables(spark, folder)).bids
+    return _replay(spark, folder)["bids"]
 
 
 def replay_verdict_counts(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.plans.replay import verdict_counts
-    t = _tables(spark, folder)
-    return verdict_counts(_replay(t).verdicts, _clean(t))
+    return verdict_counts(_replay(spark, folder)["verdicts"], _clean(_tables(spark, folder)))
 
 
 def replay_bid_history(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.plans.replay import replay_bid_history as _history
-    t = _tables(spark, folder)
-    return _history(_history_calls(t), _replay(t))
+    found = _replay(spark, folder)
+    return _history(_history_calls(_tables(spark, folder)), found["bids"], found["intervals"])
 
 
-# ------------------------------------------------------- state and versions
+def replay_verdicts_accept_first_explicit(spark: SparkSession, folder: str) -> DataFrame:
+    """The replay with a first explicit bid allowed to open the bidding, beside the strict verdicts."""
+    from gavel.plans.campaign_reports import compare_verdicts
+    return compare_verdicts(_replay(spark, folder, accept_first_explicit=True)["verdicts"],
+                            _replay(spark, folder)["verdicts"])
 
-def _scratch_root(spark: SparkSession, folder: str, purpose: str) -> str:
-    """A per-input folder under the cluster's shared checkpoint folder."""
-    import hashlib
 
-    from gavel.session import checkpoint_dir
-    from gavel.plans.state import list_files
-    # State belongs to the tables as they are; changed tables start afresh.
-    content = "\n".join([folder, *list_files(spark, folder)])
-    base = checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError(f"{purpose} needs a shared folder: set spark.checkpoint.dir "
-                             "or pass one explicitly")
-        import tempfile
-        # Local mode runs on one machine, so a private folder is shared by all tasks.
-        base = tempfile.mkdtemp(prefix="gavel-")
-    return f"{base.rstrip('/')}/gavel/{purpose}/{hashlib.sha1(content.encode()).hexdigest()[:12]}"
+def auction_price_quantiles_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.plans.campaign_reports import price_quantiles_by_day
+    return price_quantiles_by_day(_replay(spark, folder)["bids"])
+
+
+def hot_auction_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    from gavel.plans.campaign_reports import hot_auctions
+    found = _replay(spark, folder)
+    return hot_auctions(found["verdicts"], found["auctions"])
+
 
+def compare_campaign_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings, bids and revenue of the whole call log under every configured set of rules."""
+    from gavel.plans.campaign_reports import compare_rules
+    t = _tables(spark, folder)
+    return compare_rules(_clean(t), t.products, t.inventory, t.customer_accounts, t.threshold)
+
+
+# ------------------------------------------------------- state and versions
 
 def daily_state_update(spark: SparkSession, folder: str, day: str | None = None,
                        state_root: str | None = None) -> DataFrame:
@@ -478,7 +588,7 @@ def daily_state_update(spark: SparkSession, folder: str, day: str | None = None,
     from gavel.plans.daily import daily_state_update as _update, last_day
     t = _tables(spark, folder)
     clean = _clean(t)
-    root = state_root or _scratch_root(spark, folder, "daily-state")
+    root = state_root or _scratch_root(spark, folder, "daily-state", follow_content=False)
     when = dt.date.fromisoformat(day) if day else last_day(clean)
     return _update(clean, t.products, t.inventory, t.customer_accounts, _rules(t), root, when)
 
@@ -501,10 +611,10 @@ def _verdict_stream(spark: SparkSession, folder: str, purpose: str, lateness_sec
 
     from gavel.streaming.verdicts import StreamReplay, run_verdict_stream
     t = _tables(spark, folder)
-    root = root or _scratch_root(spark, folder, purpose)
+    root = root or _scratch_root(spark, folder, purpose, follow_content=False)
     handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold, root,
                            lateness_seconds, drop_late)
-    return run_verdict_stream(spark, os.path.join(folder, "commands.parquet"), handler)
+    return run_verdict_stream(spark, os.path.join(folder, "commands.parquet"), handler, flush=True)
 
 
 def stream_command_verdicts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -524,8 +634,9 @@ def stream_verdicts_bounded_delay(spark: SparkSession, folder: str, root: str |
 
 def replay_closings(spark: SparkSession, folder: str) -> DataFrame:
     """Batch counterpart of the closing stream: every auction a sweep closed, with its winner."""
-    from gavel.plans.replay import closings
-    return closings(_replay(_tables(spark, folder)))
+    from gavel.plans.replay import closing_rows
+    found = _replay(spark, folder)
+    return closing_rows(found["auctions"], found["bids"])
 
 
 def commands_per_minute(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
@@ -534,7 +645,7 @@ def commands_per_minute(spark: SparkSession, folder: str, root: str | None = Non
 
     from gavel.streaming.counts import run_commands_per_minute
     _tables(spark, folder)
-    root = root or _scratch_root(spark, folder, "commands-per-minute")
+    root = root or _scratch_root(spark, folder, "commands-per-minute", follow_content=False)
     return run_commands_per_minute(spark, os.path.join(folder, "commands.parquet"), root)
 
 

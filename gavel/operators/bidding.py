@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gavel.functions.ordered import in_ranges
 from gavel.functions.rules import Rules
 from gavel.operators.catalog import price_bounds
-from gavel.operators.fold import BID_FOLD_SCHEMA, bid_fold
+from gavel.operators.fold import BID_FOLD_SCHEMA, SLICE_SCHEMA, bid_fold, slice_maps
+from gavel.operators.high_bid_map import HighBidMap, Piece
 from gavel.schemas import MONEY
 
 PASS = "PASS"
@@ -85,20 +87,42 @@ def cap_reached_auctions(quotes: DataFrame) -> DataFrame:
                                                     "next_auto_bid", "cap_price")
 
 
-def run_bid_fold(calls: DataFrame, rules: Rules, accept_first_explicit: bool = False) -> DataFrame:
+def _entry_highs(ranged: DataFrame, rules: Rules, accept_first_explicit: bool) -> dict:
+    """The high bid with which auctions that span several ranges of the log enter each of them.
+
+    Ranges follow the order of auctions, so at most two auctions of a range
+    go on elsewhere: what reaches the driver is bounded by the number of ranges.
+    """
+    edges = (ranged.where(F.col("akey").isNotNull()).groupBy("part")
+             .agg(F.min("akey").alias("lo"), F.max("akey").alias("hi")).orderBy("part").collect())
+    split = {a["hi"] for a, b in zip(edges, edges[1:], strict=False) if a["hi"] == b["lo"]}
+    if not split:
+        return {}
+    slices = (ranged.where(F.col("akey").isin(*split)).sortWithinPartitions("part", "akey", "ts", "seq")
+              .mapInArrow(slice_maps(rules.min_increase, accept_first_explicit), SLICE_SCHEMA).collect())
+    entries, highs = {}, {}
+    for row in sorted(slices, key=lambda r: (r["akey"], r["part"])):
+        high = highs.get(row["akey"], row["start_high"])
+        entries[row["part"], row["akey"]] = high
+        pieces = [Piece(*p) for p in row["pieces"]]
+        highs[row["akey"]] = HighBidMap(rules.min_increase, row["cap"], pieces, row["from_none"]).exit(high)
+    return entries
+
+
+def run_bid_fold(calls: DataFrame, rules: Rules, accept_first_explicit: bool = False,
+                 partitions: int | None = None) -> DataFrame:
     """Apply the bid rules in (ts, seq) order within each auction.
 
-    ``calls`` holds ``akey, seq, ts, customer_id, amount, init_price,
-    cap_price, start_high``. Spark hash-partitions by auction and sorts, then
-    the Arrow fold streams through each partition.
+    ``calls`` holds ``akey, seq, ts, customer_id, amount, screen, init_price,
+    cap_price, start_high``. Calls are cut into even ranges by auction and
+    time, so a busy auction is judged by many tasks (see
+    :mod:`gavel.operators.high_bid_map`).
     """
-    n = int(calls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    prepared = (calls.select("akey", "seq", "ts", "customer_id", "amount", "init_price",
-                             "cap_price", "start_high")
-                .repartition(n, "akey").sortWithinPartitions("akey", "ts", "seq")
-                .drop("ts"))
-    return prepared.mapInArrow(bid_fold(rules.min_increase, accept_first_explicit),
-                               BID_FOLD_SCHEMA)
+    ranged = in_ranges(calls.select("akey", "seq", "ts", "customer_id", "amount", "screen", "init_price",
+                                    "cap_price", "start_high"), ["akey", "ts", "seq"], partitions, "part")
+    entries = _entry_highs(ranged, rules, accept_first_explicit)
+    return (ranged.sortWithinPartitions("part", "akey", "ts", "seq")
+            .mapInArrow(bid_fold(rules.min_increase, accept_first_explicit, entries), BID_FOLD_SCHEMA))
 
 
 def adjudicate_bids(screened: DataFrame, bids: DataFrame, auctions: DataFrame,
@@ -108,7 +132,7 @@ def adjudicate_bids(screened: DataFrame, bids: DataFrame, auctions: DataFrame,
     bounds = price_bounds(products, rules).select("product_id", "cap_price")
     passed = (screened.where(F.col("verdict") == PASS)
               .select("seq", "ts", "product_id", "customer_id", "amount", "auction_id",
-                      F.col("initial_bid_price").alias("init_price"))
+                      F.col("initial_bid_price").alias("init_price"), F.col("verdict").alias("screen"))
               .join(high_bids(bids).withColumnRenamed("high_bid", "start_high"), "auction_id", "left")
               .join(bounds, "product_id", "left")
               .withColumn("akey", F.col("auction_id")))

@@ -6,10 +6,11 @@ verdict depends on all earlier verdicts of the same auction. Likewise,
 whether a listing call is accepted depends on whether an earlier call opened
 an auction that is still open. Neither can be written as a window function.
 
-Both folds run under ``mapInArrow`` on data that Spark has hash-partitioned by
-the key and sorted by ``(key, ts, seq)``. Each reads Arrow batches, keeps
-O(1) state for the current key (carried across batch boundaries) and writes
-one output row per input row, so a large group is streamed, never collected.
+Both folds run under ``mapInArrow`` on data that Spark has partitioned and
+sorted by ``(key, ts, seq)``. Each reads Arrow batches, keeps little state for
+the current key (carried across batch boundaries) and writes one output row
+per input row, so a large group is streamed, never collected. The bids of a
+busy auction are cut into slices that are judged at the same time.
 
 Timestamps travel as epoch microseconds and money as exact decimals.
 """
@@ -21,67 +22,113 @@ from typing import Iterator
 
 import pyarrow as pa
 
+from gavel.operators.high_bid_map import HighBidMap
+
 MONEY_TYPE = pa.decimal128(19, 4)
 NEG_INF = -(2 ** 63)
+# The last day that a timestamp can show.
+FAR_US = 253_402_214_400_000_000
 
-BID_FOLD_SCHEMA = ("seq bigint, akey bigint, customer_id bigint, verdict string, "
+BID_FOLD_SCHEMA = ("seq bigint, ts timestamp, akey bigint, customer_id bigint, verdict string, "
                    "bid_amount decimal(19,4)")
 
+SLICE_SCHEMA = ("part int, akey bigint, start_high decimal(19,4), from_none decimal(19,4), cap decimal(19,4), "
+                "pieces array<struct<upto: decimal(20,4), fixed: boolean, value: decimal(20,4)>>")
+SLICE_ARROW = pa.schema([
+    ("part", pa.int32()), ("akey", pa.int64()), ("start_high", MONEY_TYPE), ("from_none", MONEY_TYPE), ("cap", MONEY_TYPE),
+    ("pieces", pa.list_(pa.struct([("upto", pa.decimal128(20, 4)), ("fixed", pa.bool_()), ("value", pa.decimal128(20, 4))])))])
+
 LIFECYCLE_SCHEMA = ("row_type string, seq bigint, product_id bigint, kind string, verdict string, "
                     "opened_seq bigint, stored_id bigint, open_us bigint, start_us bigint, "
                     "expire_us bigint, init_price decimal(19,4), status string, end_us bigint, "
                     "end_seq bigint")
 
 
-def bid_fold(min_increase: Decimal, accept_first_explicit: bool = False):
-    """Fold over bid calls sorted by (akey, ts, seq).
-
-    Input columns: ``akey`` (the auction), ``seq``, ``customer_id``, ``amount``
-    (NULL = automatic), ``init_price``, ``cap_price`` (NULL rejects nothing) and
-    ``start_high`` (the auction's highest stored bid, NULL if none).
+def judge_bid(high, amount, init, cap, inc: Decimal, accept_first_explicit: bool):
+    """Verdict and amount of one bid call on an auction whose high bid is ``high`` (None: no bid yet)."""
+    if amount is None:
+        bid = init if high is None else high + inc
+    else:
+        bid = amount
+        if high is None:
+            if init is not None and amount < init:
+                return "BID_TOO_LOW", bid
+            if not accept_first_explicit:
+                return "FIRST_EXPLICIT_DROPPED", bid
+        elif amount < high + inc:
+            return "BID_TOO_LOW", bid
+    if bid is None:
+        return "AUCTION_UNAVAILABLE", bid
+    return ("ABOVE_CAP" if cap is not None and bid > cap else "ACCEPTED"), bid
+
+
+def bid_fold(min_increase: Decimal, accept_first_explicit: bool = False,
+             entries: dict[tuple[int, int], Decimal | None] | None = None):
+    """Fold over bid calls sorted by (part, akey, ts, seq).
+
+    Input columns: ``part`` (the slice of the log), ``akey`` (the auction),
+    ``seq``, ``ts``, ``customer_id``, ``amount`` (NULL = automatic), ``screen``
+    (a verdict other than PASS stands), ``init_price``, ``cap_price`` (NULL
+    rejects nothing) and ``start_high`` (the auction's highest stored bid, NULL
+    if none). ``entries`` gives the high bid with which an auction enters a
+    slice that it does not begin in.
     """
-    inc = Decimal(min_increase)
+    inc, entries = Decimal(min_increase), entries or {}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = None
-        high = None
+        current, high = None, None
         for batch in batches:
             col = batch.to_pydict()
-            akeys, amounts, inits = col["akey"], col["amount"], col["init_price"]
-            caps, starts = col["cap_price"], col["start_high"]
             verdicts, bid_amounts = [], []
-            for i in range(batch.num_rows):
-                key = akeys[i]
+            for key, amount, screen, init, cap, start in zip(
+                    zip(col["part"], col["akey"]), col["amount"], col["screen"], col["init_price"],
+                    col["cap_price"], col["start_high"]):
                 if key != current:
-                    current, high = key, starts[i]
-                amount = amounts[i]
-                verdict = None
-                if amount is None:
-                    bid = inits[i] if high is None else high + inc
+                    current, high = key, entries.get(key, start)
+                if screen != "PASS":
+                    verdict, bid = screen, amount
                 else:
-                    bid = amount
-                    if high is None:
-                        if inits[i] is not None and amount < inits[i]:
-                            verdict = "BID_TOO_LOW"
-                        elif not accept_first_explicit:
-                            verdict = "FIRST_EXPLICIT_DROPPED"
-                    elif amount < high + inc:
-                        verdict = "BID_TOO_LOW"
-                if verdict is None:
-                    cap = caps[i]
-                    if bid is None:
-                        verdict = "AUCTION_UNAVAILABLE"
-                    elif cap is not None and bid > cap:
-                        verdict = "ABOVE_CAP"
-                    else:
-                        verdict = "ACCEPTED"
+                    verdict, bid = judge_bid(high, amount, init, cap, inc, accept_first_explicit)
+                    if verdict == "ACCEPTED":
                         high = bid
                 verdicts.append(verdict)
                 bid_amounts.append(bid)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("seq"), batch.column("akey"), batch.column("customer_id"),
+                [batch.column("seq"), batch.column("ts"), batch.column("akey"), batch.column("customer_id"),
                  pa.array(verdicts, pa.string()), pa.array(bid_amounts, MONEY_TYPE)],
-                names=["seq", "akey", "customer_id", "verdict", "bid_amount"])
+                names=["seq", "ts", "akey", "customer_id", "verdict", "bid_amount"])
+
+    return run
+
+
+def slice_maps(min_increase: Decimal, accept_first_explicit: bool = False):
+    """Sum up each auction's calls in each slice, sorted as for :func:`bid_fold`, as one high-bid map."""
+    inc = Decimal(min_increase)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, found, start = None, None, None
+
+        def row() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pylist([{
+                "part": current[0], "akey": current[1], "start_high": start, "from_none": found.from_none,
+                "cap": found.cap, "pieces": [p._asdict() for p in found.pieces]}], schema=SLICE_ARROW)
+
+        for batch in batches:
+            col = batch.to_pydict()
+            for key, amount, screen, init, cap, high in zip(
+                    zip(col["part"], col["akey"]), col["amount"], col["screen"], col["init_price"],
+                    col["cap_price"], col["start_high"]):
+                if key != current:
+                    if current:
+                        yield row()
+                    current, found, start = key, HighBidMap(inc, cap), high
+                if screen == "PASS":
+                    found.add(amount)
+                    verdict, bid = judge_bid(found.from_none, amount, init, cap, inc, accept_first_explicit)
+                    if verdict == "ACCEPTED":
+                        found.from_none = bid
+        if current:
+            yield row()
 
     return run
 
@@ -131,67 +178,65 @@ def lifecycle_fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     ``date_verdict``, ``start_us``, ``expire_us``, ``init_price``,
     ``closes_us`` (the first sweep after expiry, NULL if none) and
     ``stored_id``. An open auction closes at ``closes_us``: before any call at
-    or after that instant. Emits a 'call' row per listing or cancel with its
+    or after that instant. A product may have several open stored auctions,
+    which come in order of their ids: a cancel ends them all. Emits a 'call' row per listing or cancel with its
     verdict and the auction it opened or cancelled, and an 'auction' row with
     the final state of every auction it saw.
     """
     out = _Lifecycle()
     product = None
-    open_auction = None
-
-    def settle(a, upto):
-        """Close the open auction if its sweep came at or before ``upto``."""
-        if a is not None and a["closes_us"] is not None and (upto is None or a["closes_us"] <= upto):
-            a.update(status="Closed", end_us=a["closes_us"], end_seq=NEG_INF)
+    open_: list[dict] = []
+
+    def settle(upto):
+        """Close the open auctions whose sweep came at or before ``upto`` (None: all that have one)."""
+        for a in list(open_):
+            if a["closes_us"] is not None and (upto is None or a["closes_us"] <= upto):
+                a.update(status="Closed", end_us=a["closes_us"], end_seq=NEG_INF)
+                out.auction(a)
+                open_.remove(a)
+
+    def leave():
+        settle(None)
+        for a in open_:
             out.auction(a)
-            return None
-        return a
+        open_.clear()
 
     for batch in batches:
         col = batch.to_pydict()
         for i in range(batch.num_rows):
             p = col["product_id"][i]
             if p != product:
-                if open_auction is not None:
-                    rest = settle(open_auction, None)
-                    if rest is not None:
-                        out.auction(rest)
-                product, open_auction = p, None
+                leave()
+                product = p
             ts, kind, seq = col["ts_us"][i], col["kind"][i], col["seq"][i]
-            open_auction = settle(open_auction, ts)
+            auction = dict(product_id=p, opened_seq=None, stored_id=col["stored_id"][i], open_us=None,
+                           start_us=col["start_us"][i], expire_us=col["expire_us"][i],
+                           init_price=col["init_price"][i], closes_us=col["closes_us"][i], status="Active",
+                           end_us=None, end_seq=None)
             if kind == "state":
-                if open_auction is not None:
-                    out.auction(open_auction)
-                open_auction = dict(product_id=p, opened_seq=None, stored_id=col["stored_id"][i],
-                                    open_us=None, start_us=col["start_us"][i],
-                                    expire_us=col["expire_us"][i], init_price=col["init_price"][i],
-                                    closes_us=col["closes_us"][i], status="Active", end_us=None,
-                                    end_seq=None)
-            elif kind == "add":
+                # Bids go to the newest open auction; the others get them once all newer ones are closed.
+                for a in open_:
+                    a["open_us"] = max(a["open_us"] or NEG_INF, FAR_US if auction["closes_us"] is None else auction["closes_us"])
+                open_.append(auction)
+                continue
+            settle(ts)
+            if kind == "add":
                 if not col["eligible"][i]:
                     out.call(seq, p, kind, "PRODUCT_NOT_ELIGIBLE", None)
-                elif open_auction is not None:
+                elif open_:
                     out.call(seq, p, kind, "ALREADY_LISTED", None)
                 elif col["date_verdict"][i] != "OK":
                     out.call(seq, p, kind, col["date_verdict"][i], None)
                 else:
-                    open_auction = dict(product_id=p, opened_seq=seq, stored_id=None, open_us=ts,
-                                        start_us=col["start_us"][i], expire_us=col["expire_us"][i],
-                                        init_price=col["init_price"][i],
-                                        closes_us=col["closes_us"][i], status="Active",
-                                        end_us=None, end_seq=None)
-                    out.call(seq, p, kind, "ACCEPTED", open_auction)
+                    auction.update(opened_seq=seq, open_us=ts)
+                    open_.append(auction)
+                    out.call(seq, p, kind, "ACCEPTED", auction)
             elif kind == "cancel":
-                if open_auction is not None:
-                    open_auction.update(status="Cancelled", end_us=ts, end_seq=seq)
-                    out.call(seq, p, kind, "CANCELLED", open_auction)
-                    out.auction(open_auction)
-                    open_auction = None
-                else:
-                    out.call(seq, p, kind, "NOT_IN_AUCTION", None)
+                out.call(seq, p, kind, "CANCELLED" if open_ else "NOT_IN_AUCTION", open_[-1] if open_ else None)
+                for a in open_:
+                    a.update(status="Cancelled", end_us=ts, end_seq=seq)
+                    out.auction(a)
+                open_.clear()
         yield out.flush()
-    if open_auction is not None:
-        rest = settle(open_auction, None)
-        if rest is not None:
-            out.auction(rest)
+    leave()
     yield out.flush()

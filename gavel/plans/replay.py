@@ -13,8 +13,8 @@ what:
 2. **Assignment.** Each bid call finds the auction of its product that is
    open at its position by an equi-join on (product, UTC day) plus the
    interval condition; auctions are spread over the days they span.
-3. **Bids.** The bid rules fold per *auction*, so even a product that takes
-   a large share of all calls is spread over its many auctions.
+3. **Bids.** The bid rules fold per *auction*, and the calls of a busy auction
+   are cut into slices that are judged at the same time.
 4. **Ids.** New auctions and bids are numbered in call order by a
    range-partitioned scan, independent of partitioning.
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -91,8 +92,7 @@ def _lifecycle_input(clean: DataFrame, state: ReplayState, products: DataFrame,
         F.lit(None).cast("bigint").alias("start_us"), F.lit(None).cast("bigint").alias("expire_us"),
         F.lit(None).cast(MONEY).alias("init_price"), F.lit(None).cast("bigint").alias("closes_us"),
         F.lit(None).cast("bigint").alias("stored_id"), F.lit(1).alias("_o"))
-    open_ = (state.auctions.dropDuplicates(["auction_id"])
-             .where((F.col("status") == "Active") & F.col("product_id").isNotNull()))
+    open_ = state.auctions.dropDuplicates(["auction_id"]).where(F.col("status") == "Active")
     open_ = first_after(open_, "expire_date", closes, "ts", "closes_at")
     stored = open_.select(
         "product_id", F.lit("state").alias("kind"), F.lit(None).cast("bigint").alias("seq"),
@@ -192,13 +192,13 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
 
     stored_high = (stored_bids.groupBy("auction_id").agg(F.max("bid_amount").alias("start_high"))
                    .select((-F.col("auction_id") - 1).alias("akey"), "start_high"))
-    passed = placed.where(F.col("screen") == "PASS").join(stored_high, "akey", "left")
-    folded = materialize(run_bid_fold(passed, rules, accept_first_explicit))
+    # Cutting into ranges reads its input twice: once to find even ranges.
+    placed = placed.join(stored_high, "akey", "left").persist(StorageLevel.MEMORY_AND_DISK)
+    folded = materialize(run_bid_fold(placed, rules, accept_first_explicit))
+    placed.unpersist()
 
-    accepted = (folded.where(F.col("verdict") == "ACCEPTED")
-                .join(placed.select("seq", "ts"), "seq"))
-    new_bids = number_in_order(accepted.select("seq", "ts", "akey", "customer_id", "bid_amount"),
-                               ["ts", "seq"], "bid_id", after=max_bid)
+    accepted = folded.where(F.col("verdict") == "ACCEPTED").select("seq", "ts", "akey", "customer_id", "bid_amount")
+    new_bids = number_in_order(accepted, ["ts", "seq"], "bid_id", after=max_bid)
     new_bids = materialize(new_bids.join(ids, "akey"))
 
     # -- verdicts of every listing, cancel and bid call
@@ -206,19 +206,12 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
                  .select("seq", "kind", "verdict", "auction_id",
                          F.lit(None).cast("bigint").alias("bid_id"),
                          F.lit(None).cast(MONEY).alias("bid_amount")))
-    bid_rows = (placed.join(folded.select("seq", F.col("verdict").alias("_fv"),
-                                          F.col("bid_amount").alias("_fa")), "seq", "left")
-                .join(ids, "akey", "left")
+    bid_rows = (folded.join(ids, "akey", "left")
                 .join(new_bids.select("seq", "bid_id"), "seq", "left")
-                .select("seq", F.lit("bid").alias("kind"),
-                        F.when(F.col("screen") == "PASS", F.col("_fv")).otherwise(F.col("screen"))
-                        .alias("verdict"),
-                        "auction_id", "bid_id",
-                        F.when(F.col("screen") == "PASS", F.col("_fa")).otherwise(F.col("amount"))
-                        .cast(MONEY).alias("bid_amount")))
+                .select("seq", F.lit("bid").alias("kind"), "verdict", "auction_id", "bid_id", "bid_amount"))
     verdicts = call_rows.unionByName(bid_rows)
 
-    # -- auctions table: touched auctions replace their stored rows
+    # -- auctions table: new auctions, and stored ones that a call or a sweep ended
     candidates = (new_bids.select("akey", "bid_id", "bid_amount")
                   .unionByName(stored_bids.select((-F.col("auction_id") - 1).alias("akey"),
                                                   "bid_id", "bid_amount")))
@@ -226,15 +219,25 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
                .agg(F.max(F.struct("bid_amount", (-F.col("bid_id")).alias("_n"), "bid_id"))
                     .alias("_w"))
                .select("akey", F.col("_w.bid_id").alias("_winner")))
-    touched = (auctions.join(ids, "akey").join(winners, "akey", "left")
-               .select("auction_id", "product_id",
-                       F.timestamp_micros("start_us").alias("start_date"),
-                       F.timestamp_micros("expire_us").alias("expire_date"),
-                       F.timestamp_micros("end_us").alias("end_date"),
-                       F.col("init_price").alias("initial_bid_price"), "status",
-                       F.when(F.col("status") == "Closed", F.col("_winner")).alias("winner_bid")))
-    kept = stored_auctions.join(touched.select("auction_id"), "auction_id", "left_anti")
-    auctions_out = kept.select(*AUCTION_COLUMNS).unionByName(touched.select(*AUCTION_COLUMNS))
+    final = (auctions.where(F.col("opened_seq").isNotNull() | (F.col("status") != "Active"))
+             .join(ids, "akey").join(winners, "akey", "left")
+             .withColumn("end_date", F.timestamp_micros("end_us"))
+             .withColumn("winner_bid", F.when(F.col("status") == "Closed", F.col("_winner"))))
+    added_auctions = final.where(F.col("opened_seq").isNotNull()).select(
+        "auction_id", "product_id", F.timestamp_micros("start_us").alias("start_date"),
+        F.timestamp_micros("expire_us").alias("expire_date"), "end_date",
+        F.col("init_price").alias("initial_bid_price"), "status", "winner_bid")
+    ended = final.where(F.col("stored_id").isNotNull()).select(
+        "auction_id", F.struct("end_date", "status", "winner_bid").alias("_now"))
+    kept = stored_auctions.join(ended, "auction_id", "left")
+    updated = kept.select(
+        "auction_id", "product_id", "start_date", "expire_date",
+        F.when(F.col("_now").isNull(), F.col("end_date")).otherwise(F.col("_now.end_date")).alias("end_date"),
+        "initial_bid_price", F.coalesce("_now.status", "status").alias("status"),
+        F.when(F.col("_now.status") == "Closed", F.col("_now.winner_bid")).otherwise(F.col("winner_bid"))
+        .alias("winner_bid"), F.col("_now").isNotNull().alias("_changed"))
+    auctions_out = updated.select(*AUCTION_COLUMNS).unionByName(added_auctions)
+    touched = updated.where("_changed").select(*AUCTION_COLUMNS).unionByName(added_auctions)
 
     stored_bid_rows = stored_bids.select(
         "bid_id", "customer_id", "auction_id", "bid_amount", "bid_date",
@@ -246,7 +249,7 @@ def replay(clean: DataFrame, products: DataFrame, inventory: DataFrame,
     interval_ids = (intervals.join(ids, "akey")
                     .select("auction_id", "product_id", "open_us", "open_seq", "end_us", "end_seq"))
     return ReplayResult(verdicts, auctions_out, bids_out, interval_ids, added,
-                        touched.select(*AUCTION_COLUMNS))
+                        touched)
 
 
 def verdict_counts(verdicts: DataFrame, clean: DataFrame) -> DataFrame:
@@ -259,7 +262,7 @@ def verdict_counts(verdicts: DataFrame, clean: DataFrame) -> DataFrame:
                  .alias("bid_amount_sum")))
 
 
-def replay_bid_history(history_calls: DataFrame, result: ReplayResult) -> DataFrame:
+def replay_bid_history(history_calls: DataFrame, bids: DataFrame, intervals: DataFrame) -> DataFrame:
     """Each history call answered from the bids placed by earlier calls.
 
     With ``active`` true only bids on auctions open just before the call
@@ -267,7 +270,7 @@ def replay_bid_history(history_calls: DataFrame, result: ReplayResult) -> DataFr
     """
     calls = history_calls.select("seq", _us("ts").alias("ts_us"), "customer_id", "start_time",
                                  "end_time", "active")
-    placed = result.bids.select(F.col("seq").alias("bid_seq"), _us("bid_date").alias("bid_us"),
+    placed = bids.select(F.col("seq").alias("bid_seq"), _us("bid_date").alias("bid_us"),
                                 "bid_id", "customer_id", "auction_id", "bid_amount", "bid_date")
     c, p = calls.alias("c"), placed.alias("p")
     earlier = ((F.col("p.bid_us") < F.col("c.ts_us"))
@@ -276,12 +279,11 @@ def replay_bid_history(history_calls: DataFrame, result: ReplayResult) -> DataFr
     hits = (c.join(p, (F.col("c.customer_id") == F.col("p.customer_id")) & earlier & in_window)
             .select("c.seq", "c.ts_us", "c.active", "p.bid_id", "p.auction_id", "p.bid_amount",
                     "p.bid_date"))
-    iv = result.intervals
     open_then = (((F.col("ts_us") > F.col("open_us"))
                   | ((F.col("ts_us") == F.col("open_us")) & (F.col("seq") > F.col("open_seq"))))
                  & ((F.col("ts_us") < F.col("end_us"))
                     | ((F.col("ts_us") == F.col("end_us")) & (F.col("seq") < F.col("end_seq")))))
-    rows = (hits.join(iv, "auction_id")
+    rows = (hits.join(intervals, "auction_id")
             .where(~F.coalesce(F.col("active"), F.lit(False)) | open_then)
             .select("seq", "bid_id", "auction_id", "product_id", "bid_amount", "bid_date",
                     F.lit(None).cast("string").alias("verdict")))

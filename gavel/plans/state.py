@@ -12,6 +12,7 @@ complete does nothing. Nothing is ever overwritten or deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -110,6 +111,13 @@ def read_version(spark: SparkSession, version_path: str, schemas: dict[str, str]
             for name, schema in schemas.items()}
 
 
+def publish(spark: SparkSession, version_path: str, names: tuple[str, ...],
+            make: Callable[[], dict[str, DataFrame]]) -> dict[str, DataFrame]:
+    """Read the named tables of a version, after writing those that ``make`` gives if it is not complete."""
+    attempt = complete_attempt(spark, version_path) or write_version(spark, version_path, make())
+    return {name: spark.read.parquet(f"{version_path}/{attempt}/{name}") for name in names}
+
+
 def snapshot_state(spark: SparkSession, auctions: DataFrame, bids: DataFrame, config: DataFrame,
                    folder: str, version: str) -> DataFrame:
     """Write auctions, bids and the configuration row as a new version, and read it back.

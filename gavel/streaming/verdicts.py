@@ -14,9 +14,12 @@ its version complete and does nothing, or starts a fresh attempt if the
 earlier one died half-way, so each call's verdict reaches the sink exactly
 once and never changes.
 
-At the end of the input the calls still carried are judged as well, in a
-``tail`` beside the last batch. It is not part of the state: when more input
-comes, the stream goes on from the last batch and that tail is forgotten.
+A version holds the open auctions and what the batch changed, not what ended
+before, so a batch costs the same however long the stream has run.
+
+When the log is complete, :meth:`StreamReplay.flush` judges the calls still
+carried. These verdicts are final too: should the log go on after all, calls
+from before that end count as late and change nothing.
 
 The low-latency variant (``drop_late``) waits for a fixed delay only. A call
 is late if it arrives more than that delay behind the event time of the calls
@@ -34,17 +37,18 @@ from gavel.operators.traffic import late_commands
 from gavel.plans.replay import ReplayState, closing_rows, replay
 from gavel.plans.state import complete_attempt, is_file, list_dirs, read_version, write_version
 from gavel.schemas import TABLES, VERDICT_SCHEMA
+from gavel.session import materialize
 from gavel.sources.commands import ingest_commands, quarantine_commands
 
 NEG_INF = -(2 ** 63)
-POS_INF = 2 ** 63 - 1
 
 VERSION_SCHEMAS = {
     "verdicts": VERDICT_SCHEMA,
     "closings": "auction_id bigint, product_id bigint, closed_at timestamp, winner_bid bigint, "
                 "winner_customer_id bigint, winning_amount decimal(19,4)",
     "quarantine": "seq bigint, kind string, reason string",
-    "auctions": TABLES["auctions"],
+    "open_auctions": TABLES["auctions"],
+    "ended_auctions": TABLES["auctions"],
     "open_bids": TABLES["bids"] + ", seq bigint",
     "new_bids": TABLES["bids"] + ", seq bigint",
     "carry": TABLES["commands"],
@@ -84,29 +88,26 @@ class StreamReplay:
         write_version(self.spark, self._path(name), tables)
 
     @staticmethod
-    def _name(batch_id: int) -> str:
-        return f"batch={batch_id:012d}"
-
-    @staticmethod
-    def _tail(batch_id: int) -> str:
-        return f"tail={batch_id:012d}"
+    def _name(batch_id: int, end: bool = False) -> str:
+        """Names sort in the order of the stream; its end comes after the last batch before it."""
+        return f"batch={batch_id:012d}{'-end' if end else ''}"
 
     # -- processing -----------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
 
     def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        name = self._tail(batch_id) if final else self._name(batch_id)
+        name = self._name(batch_id, final)
         if complete_attempt(self.spark, self._path(name)):
             return
-        earlier = [n for n in self._versions() if n < self._name(batch_id + final)]
+        earlier = [n for n in self._versions() if n < name]
         spark = self.spark
         raw = batch.select(*[f.split(" ")[0] for f in VERSION_SCHEMAS["carry"].split(", ")])
         if earlier:
             prev = self._read(earlier[-1])
             meta = prev["meta"].first()
             pending = prev["carry"].unionByName(raw)
-            state = ReplayState(prev["auctions"], prev["open_bids"])
+            state = ReplayState(prev["open_auctions"], prev["open_bids"])
             old_frontier, old_received = meta["frontier_us"], meta["max_received_us"]
             after_auction, after_bid = meta["max_auction_id"], meta["max_bid_id"]
             old_ts = meta["max_ts_us"]
@@ -119,7 +120,7 @@ class StreamReplay:
         received = max(old_received, arrived if arrived is not None else NEG_INF)
         newest = max(old_ts, last_ts if last_ts is not None else NEG_INF)
         if final:
-            frontier = POS_INF
+            frontier = max(old_frontier, newest + 1)
         elif received == NEG_INF:
             frontier = old_frontier
         else:
@@ -132,9 +133,10 @@ class StreamReplay:
             pending = pending.join(late.select("seq"), "seq", "left_anti").select(*raw.columns)
         else:
             late = ingest_commands(pending.where(ts_us < F.lit(old_frontier)), "add", "bid", "cancel")
-        # A repeated delivery of a call that has its verdict is not late.
-        late = late.select("seq", "kind", "ts", "received_at").join(
-            self._union("verdicts", earlier).select("seq"), "seq", "left_anti")
+        late = late.select("seq", "kind", "ts", "received_at")
+        if not late.isEmpty():
+            # A repeated delivery of a call that has its verdict is not late.
+            late = late.join(self._union("verdicts", earlier).select("seq"), "seq", "left_anti")
         live = pending.where(ts_us >= F.lit(old_frontier))
         ready = live.where(ts_us < F.lit(frontier))
         carry = live.where(ts_us >= F.lit(frontier))
@@ -144,7 +146,9 @@ class StreamReplay:
                         after_auction=after_auction, after_bid=after_bid)
         top_auction = result.auctions.agg(F.max("auction_id")).first()[0] or 0
         top_bid = result.new_bids.agg(F.max("bid_id")).first()[0] or 0
-        open_ids = result.auctions.where(F.col("status") == "Active").select("auction_id")
+        is_open = F.col("status") == "Active"
+        open_auctions = materialize(result.auctions.where(is_open))
+        open_ids = open_auctions.select("auction_id")
         prior_open = state.bids if state is not None else result.new_bids.limit(0)
         open_bids = prior_open.unionByName(result.new_bids).join(open_ids, "auction_id", "left_semi")
         closed = closing_rows(result.touched, prior_open.unionByName(result.new_bids))
@@ -152,26 +156,20 @@ class StreamReplay:
             [(frontier, received, max(top_auction, after_auction), max(top_bid, after_bid), newest)],
             VERSION_SCHEMAS["meta"])
         self._write(name, {"verdicts": result.verdicts, "closings": closed,
-                           "quarantine": quarantine_commands(ready), "auctions": result.auctions,
-                           "open_bids": open_bids, "new_bids": result.new_bids, "carry": carry,
+                           "quarantine": quarantine_commands(ready), "open_auctions": open_auctions,
+                           "ended_auctions": result.touched.where(~is_open), "open_bids": open_bids, "new_bids": result.new_bids, "carry": carry,
                            "meta": meta, "late": late})
 
     def flush(self) -> None:
-        """Judge every call still carried, as if no more input came."""
+        """Judge every call still carried, as the log is complete."""
         versions = self._versions()
         if versions:
             empty = self.spark.createDataFrame([], TABLES["commands"])
-            self.process(empty, int(versions[-1].split("=")[1]), final=True)
+            self.process(empty, int(versions[-1][len("batch="):][:12]), final=True)
 
     # -- sinks ----------------------------------------------------------
-    def _finished(self) -> list[str]:
-        """All batches, and the tail of the last one if it was judged."""
-        versions = self._versions()
-        tails = [self._tail(int(n.split("=")[1])) for n in versions[-1:]]
-        return versions + [n for n in tails if complete_attempt(self.spark, self._path(n))]
-
     def _union(self, table: str, names: list[str] | None = None) -> DataFrame:
-        parts = [self._read(n)[table] for n in (self._finished() if names is None else names)]
+        parts = [self._read(n)[table] for n in (self._versions() if names is None else names)]
         if not parts:
             return self.spark.createDataFrame([], VERSION_SCHEMAS[table])
         out = parts[0]
@@ -185,6 +183,10 @@ class StreamReplay:
     def closings(self) -> DataFrame:
         return self._union("closings")
 
+    def auctions(self) -> DataFrame:
+        """All auctions after the last batch."""
+        return self._union("ended_auctions").unionByName(self._union("open_auctions", self._versions()[-1:]))
+
     def quarantine(self) -> DataFrame:
         return self._union("quarantine")
 
@@ -206,8 +208,8 @@ def commands_stream(spark: SparkSession, commands_path: str, max_files: int | No
 
 
 def run_verdict_stream(spark: SparkSession, commands_path: str, handler: StreamReplay,
-                       max_files: int | None = None, flush: bool = True) -> StreamReplay:
-    """Run (or resume) the verdict stream over what is available, then optionally flush."""
+                       max_files: int | None = None, flush: bool = False) -> StreamReplay:
+    """Run (or resume) the verdict stream over what is available; ``flush`` if the log is complete."""
     query = (commands_stream(spark, commands_path, max_files).writeStream
              .foreachBatch(handler)
              .option("checkpointLocation", f"{handler.root}/checkpoint")

@@ -28,11 +28,12 @@ def test_stream_equals_batch_replay(spark, sf0001, scratch):
     batch = replay(ingest_commands(t.commands), t.products, t.inventory, t.customer_accounts, rules)
     handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold,
                            scratch, 8 * 3600 + 60)
-    run_verdict_stream(spark, os.path.join(sf0001, "commands.parquet"), handler)
+    run_verdict_stream(spark, os.path.join(sf0001, "commands.parquet"), handler, flush=True)
     assert _sorted(handler.verdicts()) == _sorted(batch.verdicts)
     assert _sorted(handler.closings()) == _sorted(closings(batch))
+    assert _sorted(handler.auctions()) == _sorted(batch.auctions)
     # A restart on the same input emits nothing new.
-    run_verdict_stream(spark, os.path.join(sf0001, "commands.parquet"), handler)
+    run_verdict_stream(spark, os.path.join(sf0001, "commands.parquet"), handler, flush=True)
     assert handler.verdicts().count() == batch.verdicts.count()
 
 
@@ -58,15 +59,22 @@ def test_stream_goes_on_after_its_end(spark, sf0001, scratch):
     first()
     second()
     run_verdict_stream(spark, log, handler, max_files=1)
-    early = handler.verdicts().count()
+    early = _sorted(handler.verdicts())
     third()
-    run_verdict_stream(spark, log, handler, max_files=1)
+    run_verdict_stream(spark, log, handler, max_files=1, flush=True)
     batch = replay(ingest_commands(t.commands), t.products, t.inventory, t.customer_accounts,
                    load_rules(t.threshold))
-    assert early < batch.verdicts.count()
-    assert _sorted(handler.verdicts()) == _sorted(batch.verdicts)
+    final = _sorted(handler.verdicts())
+    assert 0 < len(early) < len(final) and set(early) <= set(final)
+    assert final == _sorted(batch.verdicts)
     assert _sorted(handler.closings()) == _sorted(closings(batch))
     assert handler.late().count() == 0
+    # A call from before the end of a complete log changes no verdict that was given.
+    bid = t.commands.where("kind = 'bid'").orderBy(F.desc("ts")).limit(1)
+    bid.withColumn("seq", F.lit(10 ** 9)).select(*t.commands.columns).write.mode("append").parquet(log)
+    run_verdict_stream(spark, log, handler, flush=True)
+    assert _sorted(handler.verdicts()) == final
+    assert [r.seq for r in handler.late().collect()] == [10 ** 9]
 
 
 def test_bounded_delay_does_not_depend_on_files(spark, sf0001, scratch):
@@ -81,7 +89,7 @@ def test_bounded_delay_does_not_depend_on_files(spark, sf0001, scratch):
             write()
         handler = StreamReplay(spark, t.products, t.inventory, t.customer_accounts, t.threshold,
                                os.path.join(scratch, f"state-{parts}"), 600, drop_late=True)
-        run_verdict_stream(spark, log, handler, max_files=1)
+        run_verdict_stream(spark, log, handler, max_files=1, flush=True)
         assert _sorted(handler.verdicts()) == _sorted(want)
         assert _sorted(handler.late().select("seq")) == _sorted(late.select("seq"))
 
