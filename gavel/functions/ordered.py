@@ -59,6 +59,26 @@ def running_max_before(df: DataFrame, order_cols: list[str], value_col: str, out
             .drop("_range", "_carry"))
 
 
+def with_previous(df: DataFrame, key_col: str, order_cols: list[str], value_cols: list[str],
+                  out_col: str = "_prev", partitions: int | None = None) -> DataFrame:
+    """Add ``out_col``, a struct of ``value_cols`` of the row before within the same key (NULL for the first).
+
+    A key with many rows spans several ranges, each of which hands its last
+    row on to the next. ``key_col`` is never NULL, and key and order columns
+    together are unique.
+    """
+    ranged = in_ranges(df, [key_col, *order_cols], partitions)
+    value = F.struct(*value_cols)
+    lasts = ranged.groupBy("_range").agg(F.max(F.struct(key_col, *order_cols, value.alias("_value"))).alias("_last"))
+    handed = lasts.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_handed"))
+    within = Window.partitionBy("_range", key_col).orderBy(*order_cols)
+    # One row per range: a proven, tiny broadcast.
+    return (ranged.join(F.broadcast(handed), "_range")
+            .withColumn(out_col, F.coalesce(F.lag(value).over(within), F.when(
+                F.col(f"_handed.{key_col}") == F.col(key_col), F.col("_handed._value"))))
+            .drop("_range", "_handed"))
+
+
 def first_after(queries: DataFrame, at_col: str, events: DataFrame, event_col: str,
                 out_col: str) -> DataFrame:
     """Add ``out_col`` = the earliest event time strictly after ``at_col``, or NULL.

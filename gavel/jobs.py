@@ -422,6 +422,13 @@ def self_outbids(spark: SparkSession, folder: str) -> DataFrame:
     return s.self_outbids(_tables(spark, folder).bids)
 
 
+def linked_account_bidding(spark: SparkSession, folder: str) -> DataFrame:
+    """Auctions in which several accounts of one party bid, with the raises among themselves."""
+    from gavel.operators.parties import linked_account_bidding as _linked
+    t = _tables(spark, folder)
+    return _linked(t.auctions, t.bids, t.customer_accounts, t.entity_addresses)
+
+
 def time_to_first_bid(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators import auction_stats as s
     t = _tables(spark, folder)
