@@ -48,8 +48,8 @@ def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
     One row per piece of a document: where it begins in the document, its
     length, a checksum of its ids, and its sequence and offset there.
     """
-    packed = pack_documents(read(spark, folder, "documents"), tokenizer_path())
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+    packed = pack_documents(read(spark, folder, "documents"), tokenizer_path(), ids_as=F.crc32("ids"))
+    return packed.select("doc_id", "start", "length", F.col("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
@@ -104,17 +104,23 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def find_credentials(spark: SparkSession, folder: str) -> DataFrame:
-    """List the secrets of every document; spans that only their owners have join the plain patterns'."""
+    """List the secrets of every document; spans that only their owners have join the plain patterns'.
+
+    ``n_copied`` counts the spans whose value many sources have, such as
+    examples from manuals, and ``n_owner_specific`` the others.
+    """
     rows, spans = find_secrets(read(spark, folder, "documents"))
     listed = list_spans(rows, spans)
 
     def line(found: Column) -> Column:
         return F.array_join(F.transform(found, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    copied = F.size(F.filter("spans", lambda s: s["widely_copied"]))
     base = F.filter("spans", lambda s: s["kind"] != "owned")
     count = [F.expr(f"cast(size(filter(spans, s -> s.kind = '{k}')) as bigint)").alias(f"n_{k}") for k in PATTERNS]
     return listed.select("doc_id", *count, F.sha2(line(base), 256).alias("base_sha256"),
-                         line(F.col("spans")).alias("spans"))
+                         line(F.col("spans")).alias("spans"), copied.alias("n_copied"),
+                         (F.size("spans") - copied).alias("n_owner_specific"))
 
 
 def fingerprint_edits(spark: SparkSession, folder: str) -> DataFrame:

@@ -57,10 +57,11 @@ def predict_language(docs: DataFrame, samples: dict[str, bytes], text_col: str =
     ``score`` (0 to 1) is higher the more a block gains over the other
     languages; ``accepted`` is false when the winner's total is less than
     ``min_margin`` below the next. Null texts and texts without a letter are
-    ``und`` with score 0. A column that is named like ``out`` is replaced.
+    ``und`` with score 0, and so are all if there are no ``samples``. A column that is named like ``out`` is replaced.
     """
     if not samples:
-        raise ValueError("no document with a language and a text to learn from")
+        return docs.withColumn(out, F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"),
+                                             F.lit(False).alias("accepted")))
     languages = sorted(samples)
 
     @F.pandas_udf("lang string, score double, accepted boolean")

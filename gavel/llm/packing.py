@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.llm.staging import Workspace
@@ -86,14 +86,15 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, size: int,
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int = 1024,
                    id_col: str = "doc_id", text_col: str = "text",
-                   workspace: Workspace | None = None) -> DataFrame:
+                   workspace: Workspace | None = None, ids_as: Column | None = None) -> DataFrame:
     """Assign every piece of every document to a place in a sequence of ``size`` ids.
 
     Returns doc_id, start (ids of the document before the piece), length,
     doc_tokens, ids (little-endian unsigned 32-bit), sequence_id and offset.
     A null text counts as empty and still has its end id; other columns are
     ignored; rows that repeat an id are packed each on its own; an empty
-    table gives an empty result.
+    table gives an empty result. ``ids_as`` replaces the ids by an expression
+    of them, such as a checksum, before they move to their places.
     """
     store = workspace or Workspace(docs.sparkSession)
     pieces = store.write(cut_documents(docs, tokenizer, end_id, size, id_col, text_col), "pieces")
@@ -121,6 +122,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = 0, size: int =
         return pd.DataFrame({"sequence_id": sequences[slot] + rank.to_numpy() - firsts[slot],
                              "offset": offsets[slot]})
 
+    if ids_as is not None:
+        pieces = pieces.withColumn("ids", ids_as)
     return (pieces.join(bases, ["length", "task"])
             .withColumn("_place", place("length", F.col("base") + F.col("rank_in_task")))
             .select("doc_id", "start", F.col("length").cast("bigint").alias("length"), "doc_tokens", "ids",

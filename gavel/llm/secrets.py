@@ -101,12 +101,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def list_spans(rows: DataFrame, spans: DataFrame) -> DataFrame:
-    """Per document, the array ``spans`` of (start, place of the kind, end, kind) in that order."""
+    """Per document, the array ``spans`` of (start, place of the kind, end, kind, widely_copied) in that order."""
     order = F.create_map(*(x for i, k in enumerate([*PATTERNS, *LOOSE]) for x in (F.lit(k), F.lit(i))))
     listed = spans.groupBy("row").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("start"), order[F.col("kind")].alias("place"), F.col("end"), F.col("kind")))).alias("spans"))
+        F.col("start"), order[F.col("kind")].alias("place"), F.col("end"), F.col("kind"),
+        F.col("widely_copied")))).alias("spans"))
     return rows.join(listed, "row", "left").withColumn("spans", F.coalesce("spans", F.expr(
-        "cast(array() as array<struct<start: bigint, place: int, end: bigint, kind: string>>)")))
+        "cast(array() as array<struct<start: bigint, place: int, end: bigint, kind: string, "
+        "widely_copied: boolean>>)")))
 
 
 def redact(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gavel.llm.decontamination import find_benchmark
-from gavel.llm.jobs import prepare
+from gavel.llm.jobs import pack_sequences, prepare
 from gavel.llm.language import language_samples, predict_language
 from gavel.llm.order_minhash import compare_edited
 from gavel.llm.packing import pack_documents, plan_packs
@@ -300,13 +300,49 @@ def test_perspectives(spark):
              (1, 300, "Ann", None), (2, 0, "system", "alone"), (3, None, None, "lost")]
     table = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string")
     got = {(r.conv_id, r.perspective, r.part): r for r in rotate_perspectives(table).collect()}
-    assert set(got) == {(1, "Ann", 0), (1, "Ann", 2), (1, "Bo", 0), (1, "Bo", 2), (3, "unknown", None)}
+    assert set(got) == {(1, "Ann", 0), (1, "Ann", 2), (1, "Bo", 0), (1, "Bo", 2), (3, "unknown", 0)}
     bo = got[1, "Bo", 0]
     assert bo.text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=Ann\nHi<|im_end|>\n"
                        "<|im_start|>assistant\nYes <| im_end|><|im_end|>\n")
     assert [bo.text[s.start:s.end] for s in bo.trained] == ["Yes <| im_end|><|im_end|>\n"]
+    assert got[1, "Bo", 2].text == ("<|im_start|>system\nBe kind.<|im_end|>\n<|im_start|>user name=Ann\n<|im_end|>\n")
+    assert got[1, "Bo", 2].n_turns == 1
     assert rotate_perspectives(table.limit(0)).count() == 0
 
 
+def test_a_long_dialogue_keeps_every_turn(spark):
+    # Dialogue made up for this test.
+    rng = random.Random(9)
+    turns = [(1, 0, "system", "Be kind.")] + [(1, i, rng.choice(["Ann", "Bo", "Cy"]), f"line {i % 7}") for i in range(1, 300)]
+    loose = [(1, None, "Ann", "again")] * 200 + [(1, None, "Bo", f"x{i}") for i in range(100)]
+    table = spark.createDataFrame(rng.sample(turns + loose, 600) + turns[5:9], "conv_id bigint, turn int, role string, text string")
+    got = rotate_perspectives(table, part_turns=128).collect()
+
+    def render(lines, name):
+        heads = {"system": "system", name: "assistant"}
+        return "".join(f"<|im_start|>{heads.get(who, f'user name={who}')}\n{text}<|im_end|>\n" for _, _, who, text in lines)
+
+    for name in ("Ann", "Bo", "Cy"):
+        parts = sorted((r for r in got if r.perspective == name), key=lambda r: r.part)
+        assert [r.text for r in parts[:3]] == [render(turns[:128], name), render(turns[:1] + turns[128:256], name),
+                                               render(turns[:1] + turns[256:], name)]
+        rest = parts[3:]
+        assert len(rest) == 3 and sum(r.n_turns for r in rest) == 300 and all(r.text.startswith(render(turns[:1], name)) for r in rest)
+        assert sum(r.text.count("\nagain<") for r in rest) == 200
+        for r in parts:
+            spoken = "".join(r.text[s.start:s.end] for s in r.trained)
+            assert spoken.count("<|im_end|>") == r.text.count("<|im_start|>assistant")
+
+
 def test_checksums_of_ids_are_unsigned(spark):
     assert spark.range(1).select(F.crc32(F.lit(b"\x01\x02"))).first()[0] == zlib.crc32(b"\x01\x02")
+
+
+def test_packed_pieces_carry_checksums_of_their_ids(spark, docs, encode, rows, scratch):
+    docs.select("doc_id", "text").write.parquet(f"{scratch}/documents.parquet")
+    texts = dict(rows)
+    got = pack_sequences(spark, scratch).collect()
+    assert sum(r.length for r in got) == sum(len(encode(t)) + 1 for t in texts.values())
+    for r in got:
+        ids = [*encode(texts[r.doc_id]), 0]
+        assert (r.doc_tokens, r.ids_crc32) == (len(ids), zlib.crc32(as_bytes(ids[r.start:r.start + r.length])))
