@@ -5,13 +5,15 @@ with the same rules and order as the full replay: open auctions continue
 with their stored high bids, sweeps of day D close them, and new auctions
 and bids are numbered after the largest ids so far. Each day is one
 write-once version holding the upserted auctions table, the bids appended
-that day and the id counters, so running a day twice changes nothing and
-running every day in turn ends at the full replay's state.
+that day, all bids of auctions that are still open and the id counters. So a
+day reads only its own calls and the version before it, running a day twice
+changes nothing, and running every day in turn ends at the full replay's state.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,10 +22,12 @@ from gavel.functions.rules import Rules
 from gavel.plans.replay import ReplayState, replay
 from gavel.plans.state import complete_attempt, list_dirs, read_version, write_version
 from gavel.schemas import TABLES
+from gavel.session import materialize
 
 DAY_SCHEMAS = {
     "auctions": TABLES["auctions"],
     "new_bids": TABLES["bids"] + ", seq bigint",
+    "open_bids": TABLES["bids"] + ", seq bigint",
     "counters": "max_auction_id bigint, max_bid_id bigint",
 }
 
@@ -38,27 +42,23 @@ def _earlier_days(spark, root: str, day: dt.date) -> list[dt.date]:
     return sorted(d for d in days if d < day)
 
 
-def load_day_state(spark, root: str, day: dt.date):
-    """State after ``day``: (auctions, all bids so far, max auction id, max bid id)."""
-    versions = [read_version(spark, _day_path(root, d), DAY_SCHEMAS)
-                for d in _earlier_days(spark, root, day + dt.timedelta(days=1))]
-    if not versions:
-        return None
-    last = versions[-1]
-    bids = versions[0]["new_bids"]
-    for v in versions[1:]:
-        bids = bids.unionByName(v["new_bids"])
-    counters = last["counters"].first()
-    return last["auctions"], bids, counters["max_auction_id"], counters["max_bid_id"]
+def bids_until(spark, root: str, day: dt.date) -> DataFrame:
+    """All bids that were placed up to the end of ``day``."""
+    days = _earlier_days(spark, root, day + dt.timedelta(days=1))
+    parts = [read_version(spark, _day_path(root, d), DAY_SCHEMAS)["new_bids"] for d in days]
+    return reduce(DataFrame.unionByName, parts, spark.createDataFrame([], DAY_SCHEMAS["new_bids"]))
 
 
-def _write_day(spark, path, result, after_auction, after_bid):
-    top_auction = result.auctions.agg(F.max("auction_id")).first()[0] or 0
+def _write_day(spark, path, result, before, after_auction, after_bid):
+    auctions = materialize(result.auctions)
+    top_auction = auctions.agg(F.max("auction_id")).first()[0] or 0
     top_bid = result.new_bids.agg(F.max("bid_id")).first()[0] or 0
     counters = spark.createDataFrame([(max(top_auction, after_auction), max(top_bid, after_bid))],
                                      DAY_SCHEMAS["counters"])
-    write_version(spark, path, {"auctions": result.auctions, "new_bids": result.new_bids,
-                                "counters": counters})
+    still_open = auctions.where(F.col("status") == "Active").select("auction_id")
+    known = result.new_bids if before is None else before.unionByName(result.new_bids)
+    write_version(spark, path, {"auctions": auctions, "new_bids": result.new_bids, "counters": counters,
+                                "open_bids": known.join(still_open, "auction_id", "left_semi")})
 
 
 def daily_state_update(clean: DataFrame, products: DataFrame, inventory: DataFrame,
@@ -81,19 +81,18 @@ def daily_state_update(clean: DataFrame, products: DataFrame, inventory: DataFra
             before = clean.where(F.col("ts") < F.lit(day).cast("timestamp"))
             if before.limit(1).count() > 0:
                 _write_day(spark, _day_path(root, previous),
-                           replay(before, products, inventory, customer_accounts, rules), 0, 0)
+                           replay(before, products, inventory, customer_accounts, rules), None, 0, 0)
                 earlier = [previous]
-        loaded = load_day_state(spark, root, previous) if earlier else None
-        if loaded is None:
-            state, after_auction, after_bid = None, 0, 0
-        else:
-            auctions, bids, after_auction, after_bid = loaded
-            open_ids = auctions.where(F.col("status") == "Active").select("auction_id")
-            state = ReplayState(auctions, bids.join(open_ids, "auction_id", "left_semi"))
+        state, open_bids, after_auction, after_bid = None, None, 0, 0
+        if earlier:
+            stored = read_version(spark, _day_path(root, previous), DAY_SCHEMAS)
+            open_bids = stored["open_bids"]
+            state = ReplayState(stored["auctions"], open_bids)
+            after_auction, after_bid = stored["counters"].first()
         today = clean.where(F.to_date("ts") == F.lit(day))
         result = replay(today, products, inventory, customer_accounts, rules, state=state,
                         after_auction=after_auction, after_bid=after_bid)
-        _write_day(spark, path, result, after_auction, after_bid)
+        _write_day(spark, path, result, open_bids, after_auction, after_bid)
     return read_version(spark, path, DAY_SCHEMAS)["auctions"]
 
 

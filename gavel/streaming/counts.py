@@ -18,6 +18,7 @@ from gavel.plans.state import complete_attempt, list_dirs, read_version, write_v
 from gavel.sources.commands import normalise_kind, reject_reason
 from gavel.streaming.verdicts import commands_stream
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 COUNT_SCHEMA = "window_start timestamp, window_end timestamp, kind string, calls bigint, batch bigint"
 
 
@@ -42,6 +43,8 @@ def run_commands_per_minute(spark: SparkSession, commands_path: str, root: str,
                             lateness: str | None = None, max_files: int | None = None) -> DataFrame:
     """Run (or resume) the count stream over what is available; return the counts."""
     root = root.rstrip("/")
+    # The ids of all calls are remembered, on the executors' disks and not in their memory.
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_version(spark, f"{root}/versions/batch={batch_id:012d}",

@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gavel import jobs
 from gavel.operators.traffic import late_commands
 from gavel.functions.rules import campaign_config, load_rules
-from gavel.plans.daily import daily_state_update, last_day, replay_by_day
+from gavel.plans.daily import bids_until, daily_state_update, last_day, replay_by_day
 from gavel.plans.replay import closings, replay
 from gavel.plans import state
 from gavel.plans.state import complete_attempt, snapshot_state
@@ -127,10 +128,26 @@ def test_day_by_day_equals_replay(spark, sf0001, scratch):
     # Two days of calls keep this test short; the law holds for any span.
     clean = ingest_commands(t.commands).where(F.col("ts") < F.lit(dt.datetime(2023, 11, 15)))
     clean = clean.where(F.col("ts") >= F.lit(dt.datetime(2023, 11, 13)))
-    full = replay(clean, t.products, t.inventory, t.customer_accounts, rules).auctions
+    full = replay(clean, t.products, t.inventory, t.customer_accounts, rules)
     stepped = replay_by_day(clean, t.products, t.inventory, t.customer_accounts, rules,
                             os.path.join(scratch, "b"))
-    assert _sorted(stepped) == _sorted(full)
+    assert _sorted(stepped) == _sorted(full.auctions)
+    assert _sorted(bids_until(spark, os.path.join(scratch, "b"), dt.date(2023, 11, 14))) == _sorted(full.bids)
+
+
+def test_nightly_job_finds_the_day_before_in_a_longer_log(spark, data_root, scratch):
+    source, folder = os.path.join(data_root, "sf0.001"), os.path.join(scratch, "tables")
+    os.mkdir(folder)
+    for table in ("products", "inventory", "customer_accounts", "threshold"):
+        os.symlink(f"{source}/{table}.parquet", f"{folder}/{table}.parquet")
+    commands = Tables(spark, source).commands
+    for day in ("2023-11-14", "2023-11-15"):
+        commands.where(F.to_date("ts") == day).write.mode("append").parquet(f"{folder}/commands.parquet")
+        last = jobs.daily_state_update(spark, folder)
+    root = jobs._scratch_root(spark, folder, "daily-state", follow_content=False)
+    # No day before the first one was built anew.
+    assert state.list_dirs(spark, root) == ["day=2023-11-14", "day=2023-11-15"]
+    assert _sorted(last) == _sorted(jobs.replay_campaign_auctions(spark, folder))
 
 
 def test_snapshot_is_write_once(spark, sf0001, scratch):
