@@ -7,13 +7,13 @@ pushes comparisons such as ``ts > max_expire_date`` down to the scans.
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gavel.plans.state import exists
 from gavel.schemas import MONEY, TABLES
 
 # Built-in default campaign: 5 cent minimum raise, cap at the list price,
@@ -64,14 +64,14 @@ def write_default_config(spark: SparkSession, path: str) -> bool:
 
     Returns True when it wrote. Running it again is a no-op.
     """
-    exists = os.path.exists(path)
-    if exists:
+    found = exists(spark, path)
+    if found:
         existing = spark.read.schema(TABLES["threshold"]).parquet(path)
         if existing.limit(1).count() > 0:
             return False
     row = (default_config(spark).withColumn("threshold_id", F.lit(1).cast("bigint"))
            .drop("is_default"))
-    row.write.mode("append" if exists else "errorifexists").parquet(path)
+    row.write.mode("append" if found else "errorifexists").parquet(path)
     return True
 
 

@@ -70,11 +70,15 @@ def top_store_pairs(spark: SparkSession, folder: str, n: int = 30, country: str
 
 def select_store_sites(spark: SparkSession, folder: str, k: int = 2, exclude_top: int = 30,
                        country: str = "US") -> DataFrame:
-    """Where to open physical stores: the flagship site-selection report."""
+    """Where to open physical stores: the flagship site-selection report, written as a table."""
     t = _tables(spark, folder)
-    margins = sales.city_margins(*_sales_args(t), country=country)
-    top = sales.top_store_pairs(*_store_args(t), n=exclude_top, country=country)
-    return sales.select_store_sites(margins, top, k=k)
+
+    def choose() -> dict[str, DataFrame]:
+        margins = sales.city_margins(*_sales_args(t), country=country)
+        top = sales.top_store_pairs(*_store_args(t), n=exclude_top, country=country)
+        return {"sites": sales.select_store_sites(margins, top, k=k)}
+
+    return _published(spark, folder, f"store-sites-{country}-{k}-{exclude_top}", ("sites",), choose)["sites"]
 
 
 def write_store_sites(spark: SparkSession, folder: str, out_path: str, k: int = 2,
@@ -194,8 +198,12 @@ def write_ingested_commands(spark: SparkSession, folder: str, out_folder: str) -
 # ---------------------------------------------------------------- catalogue
 
 def campaign_config(spark: SparkSession, folder: str) -> DataFrame:
-    from gavel.functions.rules import campaign_config as _config
-    return _config(_tables(spark, folder).threshold)
+    """The effective rules. Where none are configured, the default row is written once."""
+    from gavel.functions.rules import campaign_config as _config, write_default_config
+    threshold = _tables(spark, folder).threshold
+    if threshold.isEmpty():
+        write_default_config(spark, f"{_scratch_root(spark, folder, 'campaign-config')}/threshold")
+    return _config(threshold)
 
 
 def stock_on_hand(spark: SparkSession, folder: str, location_id: int = 6) -> DataFrame:

@@ -113,11 +113,14 @@ def run_bid_fold(calls: DataFrame, rules: Rules, accept_first_explicit: bool = F
                  partitions: int | None = None) -> DataFrame:
     """Apply the bid rules in (ts, seq) order within each auction.
 
-    ``calls`` holds ``akey, seq, ts, customer_id, amount, screen, init_price,
-    cap_price, start_high``. Calls are cut into even ranges by auction and
+    ``calls`` holds ``akey, seq, ts, customer_id, amount, init_price, cap_price,
+    start_high`` and, unless all have passed it, the verdict ``screen`` of the
+    checks before, which stands if it is not PASS. Calls are cut into even ranges by auction and
     time, so a busy auction is judged by many tasks (see
     :mod:`gavel.operators.high_bid_map`).
     """
+    if "screen" not in calls.columns:
+        calls = calls.withColumn("screen", F.lit(PASS))
     ranged = in_ranges(calls.select("akey", "seq", "ts", "customer_id", "amount", "screen", "init_price",
                                     "cap_price", "start_high"), ["akey", "ts", "seq"], partitions, "part")
     entries = _entry_highs(ranged, rules, accept_first_explicit)
