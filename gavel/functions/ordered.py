@@ -79,6 +79,48 @@ def with_previous(df: DataFrame, key_col: str, order_cols: list[str], value_cols
             .drop("_range", "_handed"))
 
 
+def running_within(df: DataFrame, key_col: str, order_cols: list[str], sums: dict[str, str], tops: dict[str, str],
+                   upcoming: dict[str, str], partitions: int | None = None) -> DataFrame:
+    """Follow each key's rows in order: totals so far, maxima so far, and values of the next row.
+
+    ``sums``, ``tops`` and ``upcoming`` map new columns to the columns that they
+    follow; the row itself counts in sums and maxima, and the last row of a
+    key has NULL in ``upcoming``. A key with many rows spans several ranges;
+    each gets what the ranges before it add up to. ``key_col`` is never NULL,
+    and key and order columns together are unique.
+    """
+    ranged = in_ranges(df, [key_col, *order_cols], partitions)
+    folds = {**{out: (F.sum, c) for out, c in sums.items()}, **{out: (F.max, c) for out, c in tops.items()}}
+    following = F.struct(*(F.col(c).alias(out) for out, c in upcoming.items()))
+    parts = ranged.groupBy("_range", key_col).agg(
+        *(fold(c).alias(out) for out, (fold, c) in folds.items()),
+        F.min(F.struct(*order_cols, following.alias("_value"))).alias("_first"))
+    edges = parts.groupBy("_range").agg(F.max_by(F.struct(key_col, *folds), key_col).alias("_last"),
+                                        F.min_by(F.struct(key_col, "_first._value"), key_col).alias("_first"))
+    so_far = Window.partitionBy(f"_last.{key_col}").orderBy("_range").rowsBetween(Window.unboundedPreceding, 0)
+    summed = edges.select("_range", "_first", F.struct(
+        F.col(f"_last.{key_col}").alias(key_col),
+        *(fold(f"_last.{out}").over(so_far).alias(out) for out, (fold, _) in folds.items())).alias("_last"))
+    by_range = Window.orderBy("_range")
+    handed = summed.select("_range", F.lag("_last").over(by_range).alias("_before"), F.lead("_first").over(by_range).alias("_after"))
+
+    in_key = Window.partitionBy("_range", key_col).orderBy(*order_cols)
+    until_here = in_key.rowsBetween(Window.unboundedPreceding, 0)
+
+    def carried(out: str):
+        return F.when(F.col(f"_before.{key_col}") == F.col(key_col), F.col(f"_before.{out}"))
+
+    # One row per range: a proven, tiny broadcast.
+    return (ranged.join(F.broadcast(handed), "_range").select(
+        *df.columns,
+        *((F.sum(c).over(until_here) + F.coalesce(carried(out), F.lit(0))).alias(out) for out, c in sums.items()),
+        *(F.greatest(F.max(c).over(until_here), carried(out)).alias(out) for out, c in tops.items()),
+        # A struct tells a next row that holds NULL from no next row.
+        F.coalesce(F.lead(following).over(in_key), F.when(
+            F.col(f"_after.{key_col}") == F.col(key_col), F.col("_after._value"))).alias("_next"))
+        .select("*", *(F.col(f"_next.{out}").alias(out) for out in upcoming)).drop("_next"))
+
+
 def first_after(queries: DataFrame, at_col: str, events: DataFrame, event_col: str,
                 out_col: str) -> DataFrame:
     """Add ``out_col`` = the earliest event time strictly after ``at_col``, or NULL.

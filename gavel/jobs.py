@@ -119,6 +119,19 @@ def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     return sales.city_name_variants(_tables(spark, folder).addresses)
 
 
+def unify_city_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Every address with the agreed spelling of its city; also writes the addresses table with that spelling."""
+    t = _tables(spark, folder)
+
+    def unify() -> dict[str, DataFrame]:
+        from gavel.session import materialize
+        found = materialize(sales.unify_city_names(t.addresses))
+        cleaned = found.withColumn("city", found["clean_city"]).select(*t.addresses.columns)
+        return {"addresses": cleaned, "spellings": found.select("address_id", "state_province_id", "city", "clean_city")}
+
+    return _published(spark, folder, "city-names", ("spellings",), unify)["spellings"]
+
+
 def approx_distinct_customers_by_city(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return sales.approx_distinct_customers_by_city(t.customer_accounts, t.entity_addresses,
@@ -586,6 +599,36 @@ def hot_auction_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return hot_auctions(found["verdicts"], found["auctions"])
 
 
+def auction_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state that each auction of the replay passed through, written as a table."""
+    from gavel.plans.timeline import auction_timeline as _timeline
+    found = _replay(spark, folder)
+    return _published(spark, folder, "timeline", ("timeline",), lambda: {"timeline": _timeline(
+        found["auctions"], found["bids"], found["intervals"], _clean(_tables(spark, folder)))})["timeline"]
+
+
+def post_auction_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Bill the auctions won in the replay; one row per auction with its order and line.
+
+    The new orders and lines are published together. :func:`sales_with_wins`
+    reads the sales tables with them.
+    """
+    return _billed(spark, folder)["billed"]
+
+
+def _billed(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    from gavel.plans.billing import bill_winners
+    t, found = _tables(spark, folder), _replay(spark, folder)
+    return _published(spark, folder, "auction-orders", ("billed", "order_headers", "order_details"), lambda: bill_winners(
+        found["auctions"], found["bids"], t.order_headers, t.order_details, t.customer_accounts))
+
+
+def sales_with_wins(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """``order_headers`` and ``order_details`` with the orders of won auctions, which no run copies or bills twice."""
+    t, added = _tables(spark, folder), _billed(spark, folder)
+    return {name: getattr(t, name).unionByName(added[name]) for name in ("order_headers", "order_details")}
+
+
 def compare_campaign_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Listings, bids and revenue of the whole call log under every configured set of rules."""
     from gavel.plans.campaign_reports import compare_rules
@@ -676,3 +719,31 @@ def audit_keys(spark: SparkSession, folder: str) -> DataFrame:
     from gavel.operators.audit import audit_keys as _audit
     t = _tables(spark, folder)
     return _audit(t.auctions, t.bids, t.products, t.customer_accounts)
+
+
+def load_checked_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Load auctions, bids and rules into tables in which every key and check holds, the rest into a quarantine."""
+    from gavel.operators.integrity import check_state
+    t = _tables(spark, folder)
+    return _published(spark, folder, "checked-state", ("outcome",), lambda: check_state(
+        t.auctions, t.bids, t.threshold, t.products, t.customer_accounts))["outcome"]
+
+
+# ------------------------------------------------------------------ offers
+
+def recommend_auctions(spark: SparkSession, folder: str, as_of: str = "2023-11-20 00:00:00", n: int = 3) -> DataFrame:
+    """The open auctions that best match each customer's past purchases, at an instant in UTC."""
+    from pyspark.sql import functions as F
+
+    from gavel.operators.offers import recommend_auctions as _recommend
+    t = _tables(spark, folder)
+    return _recommend(t.auctions, sales.basket_pairs(t.order_details), t.order_headers, t.order_details, t.customer_accounts,
+                      F.lit(as_of).cast("timestamp"), n)
+
+
+def forecast_auction_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """What each eligible product without an open auction would fetch, learned from stored and replayed auctions."""
+    from gavel.operators.offers import forecast_unlisted, price_history
+    t, found = _tables(spark, folder), _replay(spark, folder)
+    history = price_history(t.auctions, t.bids).unionByName(price_history(found["auctions"], found["bids"]))
+    return forecast_unlisted(t.products, t.inventory, t.auctions, history)

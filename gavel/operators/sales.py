@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gavel.functions.money import money
 from gavel.functions.ordered import running_sum_before
 from gavel.schemas import MONEY
+from gavel.session import materialize
 from gavel.sources.orders import dedupe_order_lines
 
 SALE_STATUSES = (1, 2, 5)      # in process, approved, shipped
@@ -236,6 +237,27 @@ def city_name_variants(addresses: DataFrame) -> DataFrame:
             .where(F.size("variants") > 1))
 
 
+def unify_city_names(addresses: DataFrame) -> DataFrame:
+    """Add ``clean_city``: the spelling that most addresses of the same city have.
+
+    Addresses are of the same city if they have the same state and their city
+    texts are equal after NFC, trimming and lower-casing. On equal numbers the
+    first spelling by code point is taken. A NULL city stays NULL.
+    """
+    from gavel.functions.text import clean_spelling, normal_city
+
+    # One row per state and exact text, so a city with very many addresses does no harm.
+    counts = materialize(addresses.where(F.col("city").isNotNull()).groupBy("state_province_id", "city")
+                         .agg(F.count(F.lit(1)).alias("n"))
+                         .select("state_province_id", "city", "n", clean_spelling("city").alias("spelling"),
+                                 normal_city("city").alias("normal")))
+    best = (counts.groupBy("state_province_id", "normal", "spelling").agg(F.sum("n").alias("n"))
+            .groupBy("state_province_id", "normal").agg(F.min(F.struct(-F.col("n"), "spelling")).alias("_best"))
+            .select("state_province_id", "normal", F.col("_best.spelling").alias("clean_city")))
+    agreed = counts.join(best, ["state_province_id", "normal"]).select("state_province_id", "city", "clean_city")
+    return addresses.join(agreed, ["state_province_id", "city"], "left").select(*addresses.columns, "clean_city")
+
+
 def approx_distinct_customers_by_city(customer_accounts, entity_addresses, addresses,
                                       state_provinces, country: str = "US",
                                       rsd: float = 0.01) -> DataFrame:
@@ -323,14 +345,15 @@ def customer_rfm(order_headers: DataFrame) -> DataFrame:
     distinct values rather than a global window.
     """
     anchor = latest_order_micros(order_headers)
-    per = (order_headers.where(F.col("status").isin(*SALE_STATUSES))
-           .groupBy("customer_id")
-           .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
-                F.sum("sub_total").cast(MONEY).alias("monetary"))
-           .withColumn("recency_days",
-                       F.datediff(F.to_date(F.timestamp_micros(F.lit(anchor))), F.to_date("_last"))
-                       .cast("int"))
-           .drop("_last"))
+    per = materialize(
+        order_headers.where(F.col("status").isin(*SALE_STATUSES))
+        .groupBy("customer_id")
+        .agg(F.max("order_date").alias("_last"), F.count(F.lit(1)).alias("frequency"),
+             F.sum("sub_total").cast(MONEY).alias("monetary"))
+        .withColumn("recency_days",
+                    F.datediff(F.to_date(F.timestamp_micros(F.lit(anchor))), F.to_date("_last"))
+                    .cast("int"))
+        .drop("_last"))
     n = per.count()
     if n == 0:
         return per.select("customer_id", "recency_days", "frequency", "monetary",
