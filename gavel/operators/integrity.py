@@ -47,9 +47,11 @@ def check_state(auctions: DataFrame, bids: DataFrame, threshold: DataFrame, prod
     customers = customer_accounts.select("customer_id", F.lit(True).alias("_customer")).distinct()
     placed = bids.dropDuplicates(["bid_id"]).join(customers, "customer_id", "left")
     winners = placed.where("_customer").select(F.col("bid_id").alias("winner_bid"), F.col("auction_id").alias("_next"))
-    listed = materialize(
-        auctions.dropDuplicates(["auction_id"]).join(products, "product_id", "left").join(winners, "winner_bid", "left")
-        .withColumn("_valid", F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))))
+    once = auctions.dropDuplicates(["auction_id"])
+    # Auctions without a winner stay out of the join by it, where they would all meet in one task.
+    won = once.where("winner_bid is not null").join(winners, "winner_bid").select("auction_id", "_next")
+    listed = materialize(once.join(products, "product_id", "left").join(won, "auction_id", "left")
+                         .withColumn("_valid", F.coalesce(F.col("status").isin(*STATUSES), F.lit(False))))
     refers = ((F.col("product_id").isNull() | F.col("_product").isNotNull())
               & (F.col("winner_bid").isNull() | F.col("_next").isNotNull()))
     chains = sound_chains(listed.select(F.col("auction_id").alias("node"), F.when(

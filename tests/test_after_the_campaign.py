@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gavel import jobs
 from gavel.functions.ordered import running_within
 from gavel.operators.integrity import check_state, sound_chains
-from gavel.operators.offers import forecast_prices
+from gavel.operators.offers import forecast_prices, price_history
 from gavel.plans.billing import bill_winners
 from gavel.plans.state import complete_attempt
 from gavel.schemas import TABLES
@@ -225,19 +225,19 @@ def test_forecast_blends_a_product_with_its_class(spark):
 
 
 def test_forecast_of_auctions_that_it_has_not_seen(spark, sf001):
-    """Learned from all but a fifth of the auctions, it errs less on these than one share for all products."""
-    from gavel.operators.offers import price_history
-    t = Tables(spark, sf001)
-    auctions = t.auctions.dropDuplicates(["auction_id"])
-    unseen = F.col("auction_id") % 5 == 0
-    history = price_history(auctions.where(~unseen), t.bids)
-    found = {r.product_id: r for r in forecast_prices(t.products, history, t.products).collect()}
-    prices = {p: r.list_price for p, r in found.items()}
-    seen = [float(r.high_bid / prices[r.product_id]) for r in history.collect() if r.high_bid is not None and prices.get(r.product_id)]
-    share = sum(seen) / len(seen)
-    actual = [r for r in price_history(auctions.where(unseen), t.bids).collect() if r.high_bid is not None and prices.get(r.product_id)]
-    ours = sum(abs(float((found[r.product_id].expected_price - r.high_bid) / prices[r.product_id])) for r in actual)
-    plain = sum(abs(share - float(r.high_bid / prices[r.product_id])) for r in actual)
-    assert actual and ours <= plain
-
+    """Learned from the others, it has a smaller squared error on a third of the auctions than the list or floor price.
 
+    The forecast is a mean, which least squares measure; half of all auctions end close to the list price itself.
+    """
+    t = Tables(spark, sf001)
+    auctions, bids = jobs.replay_campaign_auctions(spark, sf001), jobs.replay_campaign_bids(spark, sf001)
+    unseen = F.col("auction_id") % 3 == 0
+    found = {r.product_id: r for r in forecast_prices(t.products, price_history(auctions.where(~unseen), bids), t.products).collect()}
+    floors = {r.product_id: r.floor_price for r in jobs.price_bounds(spark, sf001).collect()}
+    errors = [0.0, 0.0, 0.0]
+    for r in price_history(auctions.where(unseen), bids).where("high_bid is not null").collect():
+        price = found[r.product_id].list_price
+        if price:
+            for i, guess in enumerate((found[r.product_id].expected_price, price, floors[r.product_id])):
+                errors[i] += float((guess - r.high_bid) / price) ** 2
+    assert 0 < errors[0] < min(errors[1:])
