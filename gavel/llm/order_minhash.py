@@ -6,6 +6,9 @@ hash, but keeps the selected ones in the order of the text and hashes the
 tuple. Here the k-mers are of words, and one hash serves all selections: its
 upper bits deal the k-mers into bins, and each bin selects its smallest two.
 All steps are Spark's own array functions.
+
+Short texts, and texts in scripts that set no spaces, have too few words for
+this. They get a second set of bins from k-mers of characters.
 """
 
 from __future__ import annotations
@@ -18,17 +21,36 @@ WORD_GAP = r"[\x20\x09-\x0D]+"
 HASH_BITS, PLACE_BITS = 36, 27
 
 
+# Texts of fewer characters, or with words of more characters on average, are compared by characters.
+SHORT_TEXT, LONG_WORDS = 400, 10
+CHARACTER_KMER = 5
+# Bins of characters are numbered from here on.
+FIRST_CHARACTER_BIN = 1 << 16
+
+
 def with_fingerprint(df: DataFrame, text_col: str, out: str, k: int = 3, bin_bits: int = 6) -> DataFrame:
     """Add the array ``out``: for each bin that has k-mers, its number and the hash of its tuple.
 
     A text of fewer than ``k`` words is one k-mer; a text without words has
-    an empty fingerprint. White space alone makes no difference.
+    an empty fingerprint. White space alone makes no difference between words.
     """
+    df = df.withColumn("_split", F.filter(F.split(text_col, WORD_GAP), lambda w: w != ""))
+    by_characters = (F.length(text_col) < SHORT_TEXT) | (F.length(text_col) > LONG_WORDS * F.size("_split"))
+    characters = F.filter(F.split(F.array_join("_split", " "), ""), lambda c: c != "")
+    df = _add_bins(df.withColumn("_characters", F.when(by_characters, characters).otherwise(F.array().cast("array<string>"))),
+                   "_split", "_by_words", k, bin_bits)
+    df = _add_bins(df, "_characters", "_by_characters", CHARACTER_KMER, bin_bits)
+    moved = F.transform("_by_characters", lambda x: x + F.lit(FIRST_CHARACTER_BIN << 32))
+    return df.withColumn(out, F.concat("_by_words", moved)).drop("_split", "_characters", "_by_words", "_by_characters")
+
+
+def _add_bins(df: DataFrame, units_col: str, out: str, k: int, bin_bits: int) -> DataFrame:
+    """Add the bins of the k-mers of an array of words or characters."""
     mask, low = (1 << HASH_BITS) - 1, (1 << PLACE_BITS) - 1
     bin_of = HASH_BITS + PLACE_BITS - bin_bits
     kmer = ", ".join(f"get(_words, i + {j})" for j in range(k))
     steps = {
-        "_words": F.filter(F.split(text_col, WORD_GAP), lambda w: w != ""),
+        "_words": F.col(units_col),
         # Ascending by hash, so that the repeats of a k-mer stand side by side in the order of the text.
         "_sorted": F.expr(f"if(size(_words) = 0, array(), sort_array(transform(sequence(0, greatest(size(_words) - {k}, 0)), "
                           f"i -> shiftleft(xxhash64({kmer}) & {mask}L, {PLACE_BITS}) | i)))"),
@@ -56,19 +78,28 @@ def with_fingerprint(df: DataFrame, text_col: str, out: str, k: int = 3, bin_bit
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of the bins used by either text whose tuples agree; 1 for two texts without words."""
-    def bins(f: Column) -> Column:
-        return F.transform(f, lambda x: F.shiftright(x, 32))
+    """Share of the bins used by either text whose tuples agree; 1 for two texts without words.
+
+    Two texts that both have bins of characters are compared by these, others by words.
+    """
+    def number(x: Column) -> Column:
+        return F.shiftright(x, 32)
+
+    by_characters = F.exists(a, lambda x: number(x) >= FIRST_CHARACTER_BIN) & F.exists(b, lambda x: number(x) >= FIRST_CHARACTER_BIN)
+
+    def chosen(f: Column) -> Column:
+        return F.filter(f, lambda x: (number(x) >= FIRST_CHARACTER_BIN) == by_characters)
 
-    used = F.size(F.array_union(bins(a), bins(b)))
-    return F.when(used == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / used)
+    used = F.size(F.array_union(F.transform(chosen(a), number), F.transform(chosen(b), number)))
+    return F.when(used == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(chosen(a), chosen(b))) / used)
 
 
 def with_next(df: DataFrame, id_col: str, columns: list[str], buckets: int) -> DataFrame:
     """Add the struct ``following``: ``columns`` of the row with the next higher id; the first follows the last.
 
-    Rows move once, to a bucket of consecutive ids; the first row of each
-    bucket also goes to the bucket before it, so every row meets its next.
+    Rows move once, to a bucket of consecutive ids, which is a task of its own;
+    the first row of each bucket also goes to the bucket before it, so every
+    row meets its next.
     """
     shares = [i / buckets for i in range(1, buckets)]
     # ``buckets`` numbers at most reach the driver, here and below.
@@ -81,7 +112,8 @@ def with_next(df: DataFrame, id_col: str, columns: list[str], buckets: int) -> D
               .withColumn("_at", F.explode(F.filter(F.array(
                   F.struct(bucket.alias("bucket"), F.lit(False).alias("extra")),
                   F.struct(F.col("_before").alias("bucket"), F.lit(True).alias("extra"))), lambda a: a["bucket"].isNotNull())))
-              .withColumns({"_bucket": F.col("_at.bucket"), "_extra": F.col("_at.extra")}))
+              .withColumns({"_bucket": F.col("_at.bucket"), "_extra": F.col("_at.extra")})
+              .repartitionById(buckets, "_bucket"))
     order = Window.partitionBy("_bucket").orderBy("_extra", id_col)
     return (placed.withColumn("following", F.lead(F.struct(*columns)).over(order)).where("not _extra")
             .drop("_first", "_before", "_at", "_bucket", "_extra"))

@@ -180,6 +180,18 @@ def test_order_changes_a_fingerprint(spark):
     assert 0.2 < rows[0].near_next < 1
 
 
+def test_short_texts_and_scripts_without_spaces_keep_a_likeness(spark):
+    rng = random.Random(8)
+    han = ["".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(n)) for n in (60, 60, 3000, 3000)]
+    texts = ["Call me at noon tomorrow, then.", "Rain is due over all the north.", *han, " ".join(words(rng, 300)),
+             " ".join(words(rng, 60)), "", " "]
+    rows = compare_edited(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    # With half of the k-mers unchanged, both of a bin's stay the smallest in about one bin of nine.
+    assert all(0 < r.near_edited < 0.5 and r.near_next == 0 for r in rows[:8])
+    assert 0.08 < sum(r.near_edited for r in rows[:8]) / 8 < 0.3
+    assert rows[8].near_edited == rows[8].near_next == 1
+
+
 def test_repeated_passages_match_brute_force(docs, rows, empty):
     seen, want = {}, {}
     split = [(d, (t or "").encode().split()) for d, t in rows]
