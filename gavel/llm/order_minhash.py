@@ -82,16 +82,15 @@ def likeness(a: Column, b: Column) -> Column:
 
     Two texts that both have bins of characters are compared by these, others by words.
     """
-    def number(x: Column) -> Column:
-        return F.shiftright(x, 32)
+    def of_characters(x: Column) -> Column:
+        return F.shiftright(x, 32) >= FIRST_CHARACTER_BIN
 
-    by_characters = F.exists(a, lambda x: number(x) >= FIRST_CHARACTER_BIN) & F.exists(b, lambda x: number(x) >= FIRST_CHARACTER_BIN)
+    def share(a: Column, b: Column) -> Column:
+        used = F.size(F.array_union(*(F.transform(f, lambda x: F.shiftright(x, 32)) for f in (a, b))))
+        return F.when(used == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / used)
 
-    def chosen(f: Column) -> Column:
-        return F.filter(f, lambda x: (number(x) >= FIRST_CHARACTER_BIN) == by_characters)
-
-    used = F.size(F.array_union(F.transform(chosen(a), number), F.transform(chosen(b), number)))
-    return F.when(used == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(chosen(a), chosen(b))) / used)
+    return F.when(F.exists(a, of_characters) & F.exists(b, of_characters), share(F.filter(a, of_characters), F.filter(b, of_characters))
+                  ).otherwise(share(*(F.filter(f, lambda x: ~of_characters(x)) for f in (a, b))))
 
 
 def with_next(df: DataFrame, id_col: str, columns: list[str], buckets: int) -> DataFrame:
