@@ -9,7 +9,9 @@ per range) supplies the prefix that links the ranges together.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gavel.session import materialize
@@ -149,6 +151,31 @@ def first_after(queries: DataFrame, at_col: str, events: DataFrame, event_col: s
     return queries.join(answers, queries[at_col] == answers["_q"], "left").drop("_q")
 
 
+def time_slots(rows: DataFrame, key_col: str, time_cols: list[str], rows_a_slot: int,
+               least: int = 1) -> tuple[DataFrame, Callable[[Column], Column]]:
+    """Cut the time that ``rows`` span into slots, the more the more rows a key has.
+
+    For joins of intervals with instants on key and slot. Returns the slot
+    ``width`` of each key, and a function that gives the slot of a time (a
+    number, like those in ``time_cols``) in rows that have been joined to it.
+    A later time never has an earlier slot, and times outside the span fall
+    into its first and last slot. Keys without a width have ``least`` slots.
+    """
+    times = [F.col(c) for c in time_cols]
+    first, last = rows.agg(F.min(F.least(*times) if len(times) > 1 else times[0]),
+                           F.max(F.greatest(*times) if len(times) > 1 else times[0])).first()
+    first, last = first or 0, last or 0
+    span = last - first + 1
+    slots = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_a_slot)), F.lit(least))
+    widths = rows.groupBy(key_col).agg((F.lit(span) / slots).alias("width"))
+
+    def slot(at: Column) -> Column:
+        within = F.least(F.greatest(at, F.lit(first)), F.lit(last)) - F.lit(first)
+        return F.floor(within / F.coalesce("width", F.lit(span / least)))
+
+    return widths, slot
+
+
 def running_sum_before(df: DataFrame, order_cols: list[str], value_col: str, out_col: str,
                        partitions: int | None = None) -> DataFrame:
     """Add ``out_col`` = sum of ``value_col`` over all rows strictly earlier in order (0 first)."""

@@ -22,7 +22,7 @@ CLEAN_COLUMNS = ["seq", "ts", "received_at", "kind", "product_id", "customer_id"
 
 def normalise_kind(kind: Column) -> Column:
     """Drop leading and trailing spaces and tabs and lower-case; nothing else."""
-    return F.lower(F.regexp_replace(kind, r"^[ \t]+|[ \t]+$", ""))
+    return F.lower(F.btrim(kind, F.lit(" \t")))
 
 
 def reject_reason() -> Column:
@@ -44,16 +44,25 @@ def _classified(commands: DataFrame) -> DataFrame:
             .withColumn("reason", reject_reason()))
 
 
+def well_formed(commands: DataFrame) -> DataFrame:
+    """Every delivery of a clean call, kind normalised, client dropped."""
+    return (_classified(commands).where(F.col("reason").isNull())
+            .withColumn("kind", F.col("norm_kind")).select(*CLEAN_COLUMNS))
+
+
 def ingest_commands(commands: DataFrame, *kinds: str) -> DataFrame:
     """The clean calls: one row per well-formed call, kind normalised, client dropped.
 
     With ``kinds``, only calls of these. Repeated deliveries are identical, so
     the filters come first and only what they keep is shuffled to remove them.
+    Meanwhile the kind is a number: rows of fixed width need no sorting for that.
     """
-    kept = _classified(commands).where(F.col("reason").isNull())
+    kept = well_formed(commands)
     if kinds:
-        kept = kept.where(F.col("norm_kind").isin(*kinds))
-    return kept.withColumn("kind", F.col("norm_kind")).select(*CLEAN_COLUMNS).dropDuplicates(["seq"])
+        kept = kept.where(F.col("kind").isin(*kinds))
+    names = F.array(*map(F.lit, VALID_KINDS))
+    once = kept.withColumn("kind", F.array_position(names, F.col("kind")).cast("int")).dropDuplicates(["seq"])
+    return once.withColumn("kind", F.element_at(names, F.col("kind")))
 
 
 def quarantine_commands(commands: DataFrame) -> DataFrame:
