@@ -44,6 +44,7 @@ from gavel.sources.commands import calls_of
 POS_INF = 2 ** 63 - 1
 # Time slots of a product with few auctions: enough to deal the bids on a popular one to several tasks.
 LEAST_SLOTS = 32
+BIDS_A_SLOT = 1000
 CALL_COLUMNS = ["seq", "ts", "kind", "product_id", "customer_id", "amount", "expire_date"]
 REPLAY_BID_COLUMNS = ["bid_id", "customer_id", "auction_id", "bid_amount", "bid_date", "seq"]
 
@@ -279,23 +280,29 @@ def replay_bid_history(history_calls: DataFrame, bids: DataFrame, intervals: Dat
     With ``active`` true only bids on auctions open just before the call
     count. A customer with no earlier bid at all gets one NEVER_BID row.
     """
+    spark = history_calls.sparkSession
     calls = history_calls.select("seq", _us("ts").alias("ts_us"), "customer_id", "start_time",
                                  "end_time", "active")
-    placed = bids.select(F.col("seq").alias("bid_seq"), _us("bid_date").alias("bid_us"),
-                                "bid_id", "customer_id", "auction_id", "bid_amount", "bid_date")
-    c, p = calls.alias("c"), placed.alias("p")
+    placed = materialize(bids.select(F.col("seq").alias("bid_seq"), _us("bid_date").alias("bid_us"),
+                                     "bid_id", "customer_id", "auction_id", "bid_amount", "bid_date"))
+    # A customer with many bids has many calls too: their answers are made by many tasks, a slot of bids each.
+    widths, slot = time_slots(placed, "customer_id", ["bid_us"], rows_a_slot=BIDS_A_SLOT)
+    until = F.least(_us("end_time"), F.col("ts_us"))
+    asked = (calls.where(_us("start_time") <= until).join(widths, "customer_id")
+             .withColumn("slot", F.explode(F.sequence(slot(_us("start_time")), slot(until)))).drop("width"))
+    stored = placed.join(intervals, "auction_id").join(widths, "customer_id").withColumn("slot", slot(F.col("bid_us")))
+    # A fixed number of tasks, as answers are far more than what is read for them.
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    c, p = (df.repartition(n, "customer_id", "slot").alias(name) for df, name in ((asked, "c"), (stored, "p")))
     earlier = ((F.col("p.bid_us") < F.col("c.ts_us"))
                | ((F.col("p.bid_us") == F.col("c.ts_us")) & (F.col("p.bid_seq") < F.col("c.seq"))))
     in_window = (F.col("p.bid_date") >= F.col("c.start_time")) & (F.col("p.bid_date") <= F.col("c.end_time"))
-    hits = (c.join(p, (F.col("c.customer_id") == F.col("p.customer_id")) & earlier & in_window)
-            .select("c.seq", "c.ts_us", "c.active", "p.bid_id", "p.auction_id", "p.bid_amount",
-                    "p.bid_date"))
     open_then = (((F.col("ts_us") > F.col("open_us"))
                   | ((F.col("ts_us") == F.col("open_us")) & (F.col("seq") > F.col("open_seq"))))
                  & ((F.col("ts_us") < F.col("end_us"))
                     | ((F.col("ts_us") == F.col("end_us")) & (F.col("seq") < F.col("end_seq")))))
-    rows = (hits.join(intervals, "auction_id")
-            .where(~F.coalesce(F.col("active"), F.lit(False)) | open_then)
+    same = (F.col("c.customer_id") == F.col("p.customer_id")) & (F.col("c.slot") == F.col("p.slot"))
+    rows = (c.join(p, same & earlier & in_window & (~F.coalesce(F.col("active"), F.lit(False)) | open_then))
             .select("seq", "bid_id", "auction_id", "product_id", "bid_amount", "bid_date",
                     F.lit(None).cast("string").alias("verdict")))
     first_bid = placed.groupBy("customer_id").agg(F.min(F.struct("bid_us", "bid_seq")).alias("_first"))

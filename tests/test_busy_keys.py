@@ -1,8 +1,8 @@
-"""Products that are listed very often."""
+"""Products that are listed very often, and customers who bid and ask very often."""
 
 from pyspark.sql import functions as F
 
-from gavel.plans.replay import NEG_INF, POS_INF, _by_slot
+from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, replay_bid_history
 
 MINUTE = 60_000_000
 
@@ -25,3 +25,23 @@ def test_a_bid_meets_few_auctions_of_a_product_listed_very_often(spark):
     # Every bid finds its auction, and no other.
     assert met.count() == 4000
     assert met.where("id <> if(product_id = 2, 2000, ts_us div (10 * 60000000))").isEmpty()
+
+
+def test_history_of_a_busy_customer_is_answered_by_many_tasks(spark):
+    # Made up: customer 5 placed 20,000 bids, one a minute, and asks 40 times for half of them.
+    bids = spark.range(20000).select(
+        (F.col("id") + 1).alias("bid_id"), F.lit(5).cast("bigint").alias("customer_id"), F.lit(1).cast("bigint").alias("auction_id"),
+        F.lit(1).cast("decimal(19,4)").alias("bid_amount"), F.timestamp_micros(F.col("id") * MINUTE).alias("bid_date"),
+        (F.col("id") + 1).alias("seq"))
+    intervals = spark.range(1).select(
+        F.lit(1).cast("bigint").alias("auction_id"), F.lit(9).cast("bigint").alias("product_id"),
+        *(F.lit(v).alias(c) for c, v in {"open_us": NEG_INF, "open_seq": NEG_INF, "end_us": POS_INF, "end_seq": POS_INF}.items()))
+    calls = spark.range(40).select(
+        (F.col("id") + 100_000).alias("seq"), F.timestamp_micros(F.lit(20_000 * MINUTE)).alias("ts"),
+        F.lit(5).cast("bigint").alias("customer_id"), F.timestamp_micros(F.col("id") * MINUTE).alias("start_time"),
+        F.timestamp_micros((F.col("id") + 9999) * MINUTE).alias("end_time"), F.lit(True).alias("active"))
+    answers = replay_bid_history(calls, bids, intervals)
+    assert {(r["seq"] - 100_000, r["n"], r["lo"]) for r in answers.groupBy("seq").agg(
+        F.count("*").alias("n"), F.min("bid_id").alias("lo")).collect()} == {(i, 10_000, i + 1) for i in range(40)}
+    by_task = [r["count"] for r in answers.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(by_task) > 1 and max(by_task) < 0.9 * sum(by_task)
