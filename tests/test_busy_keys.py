@@ -1,7 +1,8 @@
-"""Products that are listed very often, and customers who bid and ask very often."""
+"""Products that are listed very often, and customers who bid, ask and buy very often."""
 
 from pyspark.sql import functions as F
 
+from gavel.operators.offers import recommend_auctions
 from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, replay_bid_history
 
 MINUTE = 60_000_000
@@ -45,3 +46,17 @@ def test_history_of_a_busy_customer_is_answered_by_many_tasks(spark):
         F.count("*").alias("n"), F.min("bid_id").alias("lo")).collect()} == {(i, 10_000, i + 1) for i in range(40)}
     by_task = [r["count"] for r in answers.groupBy(F.spark_partition_id()).count().collect()]
     assert len(by_task) > 1 and max(by_task) < 0.9 * sum(by_task)
+
+
+def test_recommendations_keep_the_rows_of_a_customer_in_one_task(spark):
+    # Made up: 50 customers bought product 1, which is often bought with the offered products 2 and 3; the last has 2.
+    orders = spark.range(1, 51).selectExpr("id order_id", "id customer_id", "cast(5 as int) status")
+    lines = orders.selectExpr("order_id", "1L product_id").union(spark.sql("select 50L, 2L"))
+    pairs = spark.sql("select * from values (1L, 2L, 8L, 50L, 10L), (1L, 3L, 6L, 50L, 10L) p(product_a, product_b, orders, orders_a, orders_b)")
+    auctions = spark.sql("select id + 100 auction_id, id product_id, 'Active' status, timestamp '2023-12-01' expire_date from range(2, 4)")
+    found = recommend_auctions(auctions, pairs, orders, lines, orders.select("customer_id"), F.lit("2023-11-20").cast("timestamp"))
+    want = {(c, 1, 102, 2, 0.8) for c in range(1, 50)} | {(c, 2, 103, 3, 0.6) for c in range(1, 50)} | {(50, 1, 103, 3, 0.6)}
+    assert {tuple(r) for r in found.collect()} == want
+    # Between the purchases times partners and the ranking, nothing is moved.
+    plan = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1]
+    assert "Exchange" not in plan[plan.index("Window"):plan.index("BroadcastHashJoin")]
