@@ -159,7 +159,8 @@ def time_slots(rows: DataFrame, key_col: str, time_cols: list[str], rows_a_slot:
     ``width`` of each key, and a function that gives the slot of a time (a
     number, like those in ``time_cols``) in rows that have been joined to it.
     A later time never has an earlier slot, and times outside the span fall
-    into its first and last slot. Keys without a width have ``least`` slots.
+    into its first and last slot. Keys without a width have ``least`` slots, so
+    a join to the few keys that are ``busy``, with more slots, is enough.
     """
     times = [F.col(c) for c in time_cols]
     first, last = rows.agg(F.min(F.least(*times) if len(times) > 1 else times[0]),
@@ -167,7 +168,7 @@ def time_slots(rows: DataFrame, key_col: str, time_cols: list[str], rows_a_slot:
     first, last = first or 0, last or 0
     span = last - first + 1
     slots = F.greatest(F.ceil(F.count(F.lit(1)) / F.lit(rows_a_slot)), F.lit(least))
-    widths = rows.groupBy(key_col).agg((F.lit(span) / slots).alias("width"))
+    widths = rows.groupBy(key_col).agg((F.lit(span) / slots).alias("width"), (slots > least).alias("busy"))
 
     def slot(at: Column) -> Column:
         within = F.least(F.greatest(at, F.lit(first)), F.lit(last)) - F.lit(first)

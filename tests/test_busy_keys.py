@@ -19,6 +19,8 @@ def test_a_bid_meets_few_auctions_of_a_product_listed_very_often(spark):
     by_slot, widths, slot = _by_slot(auctions)
     assert by_slot.groupBy("product_id", "slot").count().agg(F.max("count")).first()[0] <= 3
     assert by_slot.count() <= 3 * 2000 + 32
+    # Only bids on such products need to look up how long their slots are.
+    assert [r["product_id"] for r in widths.where("busy").collect()] == [1]
 
     bids = (spark.range(4000).select((F.col("id") % 2 + 1).alias("product_id"), (F.col("id") * 5 * MINUTE + 7).alias("ts_us"))
             .join(widths, "product_id").withColumn("slot", slot(F.col("ts_us"))))
