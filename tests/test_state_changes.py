@@ -13,9 +13,11 @@ from gavel import jobs
 from gavel.functions.rules import load_rules
 from gavel.operators.catalog import eligible_products, price_bounds
 from gavel.operators.listing import with_listing_window, with_opening_price
+from gavel.plans import replay
 from gavel.plans.campaign_reports import compare_rules
 from gavel.plans.state import complete_attempt, list_dirs
 from gavel.plans.update import apply_calls, list_all_eligible
+from gavel.schemas import MONEY, TABLES
 from gavel.sources import Tables
 from gavel.sources.commands import ingest_commands
 from gavel.sources.orders import sales_facts, split_facts
@@ -152,6 +154,28 @@ def test_facts_and_quarantine_hold_every_line_once(spark, odd, sf0001):
         assert fact.revenue == exact.quantize(Decimal("0.0001"), rounding="ROUND_HALF_UP")
 
 
+def test_two_sets_of_bid_rules_share_the_placing_of_calls(spark, scratch, monkeypatch):
+    # Made up: one product is listed, and its first bid names an amount.
+    tables = {
+        "products": "1L product_id, true make_flag, 100 list_price", "inventory": "1L product_id, 6 location_id, 5 quantity",
+        "customer_accounts": "7L customer_id",
+        "threshold": "1L threshold_id, 0.05 min_increase, 1.0D max_price_ratio, timestamp '2023-11-01' min_start_date, "
+                     "timestamp '2023-12-01' max_expire_date",
+        "commands": "id + 1 seq, timestamp '2023-11-06 10:00:00' + make_interval(0, 0, 0, int(id)) ts, "
+                    "if(id = 0, 'add', 'bid') kind, 1L product_id, 7L customer_id, if(id = 1, 60, null) amount"}
+    for name, columns in tables.items():
+        rows = spark.sql(f"select {columns} from range({3 if name == 'commands' else 1})")
+        kinds = [c.strip().split(" ") for c in TABLES[name].replace("decimal(19,4)", "money").split(",")]
+        rows.select(*((F.col(c) if c in rows.columns else F.lit(None)).cast(k.replace("money", MONEY)).alias(c) for c, k in kinds)
+                    ).write.parquet(os.path.join(scratch, f"{name}.parquet"))
+    runs = []
+    monkeypatch.setattr(replay, "_run_lifecycle", lambda rows, run=replay._run_lifecycle: runs.append(1) or run(rows))
+    found = jobs.replay_verdicts_accept_first_explicit(spark, scratch).orderBy("seq").collect()
+    assert [(r.verdict, r.bid_amount, r.strict_verdict) for r in found] == [
+        ("ACCEPTED", None, "ACCEPTED"), ("ACCEPTED", 60, "FIRST_EXPLICIT_DROPPED"), ("ACCEPTED", Decimal("60.05"), "ACCEPTED")]
+    assert len(runs) == 1
+
+
 def test_reports_on_replays_keep_their_laws(spark, sf0001):
     t = Tables(spark, sf0001)
     strict = {r.seq: r for r in jobs.replay_campaign_verdicts(spark, sf0001).collect()}
