@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from gavel.operators.offers import recommend_auctions
-from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, replay_bid_history
+from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, _with_auction_id, replay_bid_history
 
 MINUTE = 60_000_000
 
@@ -30,6 +30,15 @@ def test_a_bid_meets_few_auctions_of_a_product_listed_very_often(spark):
     assert met.where("id <> if(product_id = 2, 2000, ts_us div (10 * 60000000))").isEmpty()
 
 
+def test_refused_calls_do_not_meet_in_one_task(spark):
+    # Made up: of 1,000 calls in 4 parts, one in ten has an auction.
+    calls = spark.range(0, 1000, 1, 4).selectExpr("id seq", "if(id % 10 = 0, id, null) akey")
+    found = _with_auction_id(calls, spark.range(0, 1000, 10).selectExpr("id akey", "id + 7 auction_id"))
+    assert found.count() == 1000 and found.where("auction_id <=> akey + 7").count() == 1000
+    by_task = found.where("akey is null").groupBy(F.spark_partition_id()).count().collect()
+    assert sorted(r["count"] for r in by_task) == [225] * 4
+
+
 def test_history_of_a_busy_customer_is_answered_by_many_tasks(spark):
     # Made up: customer 5 placed 20,000 bids, one a minute, and asks 40 times for half of them.
     bids = spark.range(20000).select(
