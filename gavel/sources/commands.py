@@ -22,7 +22,8 @@ CLEAN_COLUMNS = ["seq", "ts", "received_at", "kind", "product_id", "customer_id"
 
 def normalise_kind(kind: Column) -> Column:
     """Drop leading and trailing spaces and tabs and lower-case; nothing else."""
-    return F.lower(F.btrim(kind, F.lit(" \t")))
+    # Nearly all calls name their kind as it should be, and comparing is faster than trimming.
+    return F.when(kind.isin(*VALID_KINDS), kind).otherwise(F.lower(F.btrim(kind, F.lit(" \t"))))
 
 
 def reject_reason() -> Column:

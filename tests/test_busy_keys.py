@@ -1,9 +1,14 @@
 """Products that are listed very often, and customers who bid, ask and buy very often."""
 
+import datetime as dt
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
+from gavel.functions.rules import default_config, load_rules
 from gavel.operators.offers import recommend_auctions
-from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, _with_auction_id, replay_bid_history
+from gavel.plans.replay import NEG_INF, POS_INF, _by_slot, _with_auction_id, place_calls, replay_bid_history
+from gavel.schemas import CLEAN_COMMANDS, TABLES
 
 MINUTE = 60_000_000
 
@@ -39,6 +44,27 @@ def test_refused_calls_do_not_meet_in_one_task(spark):
     assert sorted(r["count"] for r in by_task) == [225] * 4
 
 
+def test_readers_of_placed_bids_decode_only_what_they_use(spark):
+    # Made up: product 1 is listed on the first day, then customer 5 bids on it and on product 2, and customer 6 is unknown.
+    def rows(schema, *found):
+        names = [c.strip().split(" ")[0] for c in schema.replace("decimal(19,4)", "money").split(",")]
+        return spark.createDataFrame([tuple(r.get(n) for n in names) for r in found], schema)
+
+    def at(day):
+        return dt.datetime(2023, 11, day, 12, tzinfo=dt.UTC)
+
+    calls = rows(CLEAN_COMMANDS, dict(seq=1, ts=at(14), kind="add", product_id=1),
+                 *(dict(seq=s, ts=at(15), kind="bid", product_id=p, customer_id=c) for s, p, c in ((2, 1, 5), (3, 2, 5), (4, 1, 6))))
+    products = rows(TABLES["products"], *(dict(product_id=p, list_price=Decimal(10)) for p in (1, 2)))
+    stock = rows(TABLES["inventory"], *(dict(product_id=p, location_id=6, quantity=1) for p in (1, 2)))
+    placed = place_calls(calls, products, stock, rows(TABLES["customer_accounts"], dict(customer_id=5)),
+                         load_rules(default_config(spark).drop("is_default"))).bids
+    assert {tuple(r) for r in placed.select("seq", "akey", "screen").collect()} == {
+        (2, 1, "PASS"), (3, None, "AUCTION_UNAVAILABLE"), (4, 1, "UNKNOWN_CUSTOMER")}
+    plan = placed.select("screen")._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<screen:string>" in plan
+
+
 def test_history_of_a_busy_customer_is_answered_by_many_tasks(spark):
     # Made up: customer 5 placed 20,000 bids, one a minute, and asks 40 times for half of them.
     bids = spark.range(20000).select(
