@@ -2,15 +2,14 @@ r"""Token ids of whole texts, from a byte-level BPE file of the tokenizers libra
 
 The library spends most of its time merging the bytes of words it has seen
 before. A byte-level BPE never merges across the start of a run of white
-space, so texts are cut there, each distinct piece of a batch is encoded
-once, and the ids of recent words are remembered by the Python worker.
+space, nor between ASCII letters and the digits or signs beside them. So texts
+are cut there, each distinct piece of a batch is encoded once, and the Python
+worker remembers the ids of the pieces that it meets most.
 """
 
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -19,10 +18,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-CUT = "\x00"
-# White space that the tokenizer's pattern knows beyond the ASCII kinds, and the cut mark itself.
-RARE = "[\\x{00}\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
-WORD = re.compile(r"(\n?)( ?([^\W\d_]+))([^\w\s']*)")
+# White space that the tokenizer's pattern knows beyond the ASCII kinds.
+RARE = "[\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+# Kinds of bytes. Texts are never cut beside OTHER, except before white space.
+OTHER, SPACE, LETTER, DIGIT, SIGN = range(5)
 
 
 def tokenizer_path(path: str | None = None) -> str:
@@ -37,68 +36,97 @@ def byte_letters() -> dict[int, int]:
     return {b: b for b in plain} | {b: 256 + i for i, b in enumerate(rest)}
 
 
+def byte_kinds(unsplit: set[str]) -> np.ndarray:
+    """The kind of each byte; signs and digits in ``unsplit`` count as OTHER, like all that isn't ASCII."""
+    kinds = np.full(256, OTHER, dtype=np.uint8)
+    for byte in range(33, 127):
+        sign = chr(byte)
+        if sign.isalpha():
+            kinds[byte] = LETTER
+        elif sign not in unsplit:
+            kinds[byte] = DIGIT if sign.isdecimal() else SIGN
+    kinds[[ord(" "), *range(9, 14)]] = SPACE
+    return kinds
+
+
 class TextEncoder:
-    """Encodes batches of texts into one flat id array with offsets."""
+    """Encodes batches of texts into one flat id array with offsets.
+
+    ``remembered`` bounds the ids kept for later batches.
+    """
 
-    def __init__(self, path: str, remembered: int = 250_000):
+    def __init__(self, path: str, remembered: int = 2_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
-        self.letters = byte_letters()
+        self.letters = np.array([letter for _, letter in sorted(byte_letters().items())], dtype="<u4")
+        # An apostrophe may belong to the letters after it, and special tokens must stay whole.
+        special = self.tokenizer.get_added_tokens_decoder().values()
+        self.kinds = byte_kinds({"'"}.union(*(t.content for t in special)))
         self.remembered = remembered
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-
-    def _word(self, word: str) -> bytes:
-        ids = self.known.get(word)
-        if ids is None:
-            spelled = word.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.model.tokenize(spelled)]).tobytes()
-            self.known[word] = ids
-        return ids
-
-    def piece(self, piece: str) -> bytes:
-        """Ids of a piece, from its word and the signs around it where these stand apart.
-
-        The tokenizer's pattern always ends a run of letters before a sign
-        other than an apostrophe, and begins one after a line feed.
-        """
-        parts = WORD.fullmatch(piece)
-        if parts is None or not parts[3].isalpha():
-            return self._whole(piece)
-        feed, word, _, signs = parts.groups()
-        ids = self._word(word)
-        if feed:
-            ids = self._signs(feed) + ids
-        return ids + self._signs(signs) if signs else ids
-
-    def _signs(self, signs: str) -> bytes:
-        ids = self.known.get(signs)
-        if ids is None:
-            ids = self.known[signs] = self._whole(signs)
-        return ids
+        self.pieces = pa.array([], pa.large_string())
+        self.ids = np.empty(0, dtype="<u4")
+        self.sizes = self.uses = np.empty(0, dtype=np.int64)
+
+    def _whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _starts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Where the pieces of the texts begin in their UTF-8 ``data``, and its end."""
+        kinds = self.kinds[data]
+        before, after = kinds[:-1], kinds[1:]
+        starts = np.zeros(len(data) + 1, dtype=bool)
+        starts[1:-1] = (before != after) & ((after == SPACE) | ((before > SPACE) & (after > SPACE)))
+        # A lone line feed or tab stands apart from what follows, unlike a blank.
+        space = kinds == SPACE
+        starts[2:-1] |= ~space[:-2] & space[1:-1] & (data[1:-1] != ord(" ")) & ~space[2:]
+        starts[offsets] = True
+        return np.flatnonzero(starts)
+
+    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of ``pieces``, and how many each has. Plain words need only the merges of the model."""
+        plain = [p.removeprefix(" ").isalpha() for p in pieces]
+        words = "\n".join(p for p, is_word in zip(pieces, plain, strict=True) if is_word).encode()
+        spelled = self.letters[np.frombuffer(words, dtype=np.uint8)].tobytes().decode("utf-32-le")
+        word = iter(spelled.split(chr(self.letters[ord("\n")])))
+        ids, sizes = [], []
+        for piece, is_word in zip(pieces, plain, strict=True):
+            found = [t.id for t in self.model.tokenize(next(word))] if is_word else self._whole(piece)
+            ids += found
+            sizes.append(len(found))
+        return np.array(ids, dtype="<u4"), np.array(sizes, dtype=np.int64)
+
+    def _remember(self, pieces: pa.Array, ids: np.ndarray, sizes: np.ndarray, uses: np.ndarray) -> None:
+        if len(ids) > self.remembered:
+            most = np.argsort(-uses, kind="stable")
+            kept = np.sort(most[np.cumsum(sizes[most]) <= self.remembered // 2])
+            pieces, ids = pieces.take(pa.array(kept)), spread(ids, sizes, kept)[0]
+            # Older uses count less, so that the words of other texts find room.
+            sizes, uses = sizes[kept], uses[kept] // 2
+        self.pieces, self.ids, self.sizes, self.uses = pieces, ids, sizes, uses
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Flat ids of ``texts`` (null: empty) and the offsets of each text."""
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         rare = pc.match_substring_regex(texts, RARE)
-        marked = pc.replace_substring_regex(pc.if_else(rare, "", texts), r"([^ \t-\r])([ \t-\r])",
-                                            "\\1" + CUT + "\\2")
-        pieces = pc.split_pattern(marked, CUT)
-        ends = pieces.offsets.to_numpy()
-        coded = pieces.flatten().dictionary_encode()
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        known, piece = self.known.get, self.piece
-        parts = [known(p) or piece(p) for p in coded.dictionary.to_numpy(zero_copy_only=False)]
-        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts)) // 4
-        flat, offsets = spread(np.frombuffer(b"".join(parts), dtype="<u4"), sizes,
-                               coded.indices.to_numpy())
-        offsets = offsets[ends - ends[0]]
+        common = pc.if_else(rare, "", texts)
+        ends = np.concatenate(([0], np.cumsum(pc.binary_length(common).to_numpy(zero_copy_only=False), dtype=np.int64)))
+        data = np.frombuffer(common.buffers()[2] or b"", dtype=np.uint8)[:ends[-1]]
+        starts = self._starts(data, ends)
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+        # The remembered pieces come first, so they keep their places in the dictionary.
+        n = len(self.pieces)
+        coded = pa.concat_arrays([self.pieces, pieces]).dictionary_encode()
+        codes = coded.indices.to_numpy()[n:]
+        ids, sizes = self._encode_pieces(coded.dictionary[n:].to_pylist())
+        ids, sizes = np.concatenate((self.ids, ids)), np.concatenate((self.sizes, sizes))
+        flat, offsets = spread(ids, sizes, codes)
+        offsets = offsets[np.searchsorted(starts, ends)]
+        uses = np.bincount(codes, minlength=len(sizes))
+        uses[:n] += self.uses
+        self._remember(coded.dictionary, ids, sizes, uses)
         if not pc.any(rare).as_py():
             return flat, offsets
-        rows = [np.frombuffer(self._whole(t), dtype="<u4") if r else flat[a:b] for r, t, a, b
+        rows = [np.array(self._whole(t), dtype="<u4") if r else flat[a:b] for r, t, a, b
                 in zip(rare.to_pylist(), texts.to_pylist(), offsets[:-1], offsets[1:], strict=True)]
         return np.concatenate(rows), np.concatenate(([0], np.cumsum([len(r) for r in rows])))
 
