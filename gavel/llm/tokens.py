@@ -10,6 +10,7 @@ worker remembers the ids of the pieces that it meets most.
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -55,7 +56,7 @@ class TextEncoder:
     ``remembered`` bounds the ids kept for later batches.
     """
 
-    def __init__(self, path: str, remembered: int = 2_000_000):
+    def __init__(self, path: str, remembered: int = 500_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         self.letters = np.array([letter for _, letter in sorted(byte_letters().items())], dtype="<u4")
@@ -88,10 +89,10 @@ class TextEncoder:
         words = "\n".join(p for p, is_word in zip(pieces, plain, strict=True) if is_word).encode()
         spelled = self.letters[np.frombuffer(words, dtype=np.uint8)].tobytes().decode("utf-32-le")
         word = iter(spelled.split(chr(self.letters[ord("\n")])))
-        ids, sizes = [], []
+        ids, sizes = array("I"), array("I")
         for piece, is_word in zip(pieces, plain, strict=True):
             found = [t.id for t in self.model.tokenize(next(word))] if is_word else self._whole(piece)
-            ids += found
+            ids.fromlist(found)
             sizes.append(len(found))
         return np.array(ids, dtype="<u4"), np.array(sizes, dtype=np.int64)
 
